@@ -35,16 +35,23 @@ def cutoff_lit():
     return F.lit(CUTOFF).cast("date")
 
 
+# DuckDB: latest row per (date, store_nbr, family), values as stored.
+LATEST_SALES_CTE = """
+latest_sales AS (
+  SELECT id, date, store_nbr, family, sales, onpromotion, ingested_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY date, store_nbr, family
+                                     ORDER BY ingested_at DESC, id DESC) AS rn
+        FROM daily_sales) ranked
+  WHERE rn = 1
+)"""
+
 # DuckDB: cleaned daily sales (latest row per key, negatives set to 0).
-CLEAN_SALES_CTE = """
+CLEAN_SALES_CTE = LATEST_SALES_CTE + """,
 clean_sales AS (
   SELECT id, date, store_nbr, family,
          CASE WHEN sales < 0 THEN 0.0 ELSE sales END AS sales,
          onpromotion, ingested_at
-  FROM (SELECT *, row_number() OVER (PARTITION BY date, store_nbr, family
-                                     ORDER BY ingested_at DESC, id DESC) AS rn
-        FROM daily_sales) ranked
-  WHERE rn = 1
+  FROM latest_sales
 )"""
 
 # DuckDB: the Monday on or after a date.
