@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from panelcast.config import KEYS
 from panelcast.functions.calendar import week_label
 
-WEEK = F.expr("INTERVAL 7 DAYS")
-DAY = F.expr("INTERVAL 1 DAY")
+def _week():
+    return F.expr("INTERVAL 7 DAYS")
+
+
+def _day():
+    return F.expr("INTERVAL 1 DAY")
 
 
 def weekly_aggregation(clean: DataFrame, keys=KEYS, time: str = "date",
@@ -41,7 +45,7 @@ def week_spine(frame: DataFrame, time: str = "date") -> DataFrame:
     lo = frame.select(F.min(time)).scalar()
     hi = frame.select(F.max(time)).scalar()
     spark = frame.sparkSession
-    return spark.range(1).select(F.explode(F.sequence(lo, hi, WEEK)).alias(time))
+    return spark.range(1).select(F.explode(F.sequence(lo, hi, _week())).alias(time))
 
 
 def dense_panel(weekly: DataFrame, keys=KEYS, time: str = "date",
@@ -54,7 +58,7 @@ def dense_panel(weekly: DataFrame, keys=KEYS, time: str = "date",
     lo = weekly.select(F.min(time)).scalar()
     hi = weekly.select(F.max(time)).scalar()
     series = weekly.select(*keys).distinct()
-    grid = series.select(*keys, F.explode(F.sequence(lo, hi, WEEK)).alias(time))
+    grid = series.select(*keys, F.explode(F.sequence(lo, hi, _week())).alias(time))
     obs = weekly.select(*keys, time, *values, F.lit(True).alias("observed"))
     out = grid.join(obs, [*keys, time], "left")
     fills = []
@@ -89,7 +93,7 @@ def fill_gaps(prices: DataFrame, value: str = "dcoilwtico", time: str = "date")
     daily = prices.groupBy(time).agg(F.avg(value).alias("raw_price"))
     lo = prices.select(F.min(time)).scalar()
     hi = prices.select(F.max(time)).scalar()
-    cal = prices.sparkSession.range(1).select(F.explode(F.sequence(lo, hi, DAY)).alias(time))
+    cal = prices.sparkSession.range(1).select(F.explode(F.sequence(lo, hi, _day())).alias(time))
     joined = cal.join(daily, time, "left")
     w = Window.orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
     first_valid = daily.where(F.col("raw_price").isNotNull()).select(F.min_by("raw_price", time)).scalar()
@@ -108,7 +112,7 @@ def weekly_mean(filled: DataFrame, value: str = "price", time: str = "date", out
 def regularize_weekly(weekly: DataFrame, keys=KEYS, time: str = "date", value: str = "sales_weekly") -> DataFrame:
     """Each series on every Monday of its own span; missing weeks forward-filled, ``filled`` marks them."""
     bounds = weekly.groupBy(*keys).agg(F.min(time).alias("_lo"), F.max(time).alias("_hi"))
-    grid = bounds.select(*keys, F.explode(F.sequence("_lo", "_hi", WEEK)).alias(time))
+    grid = bounds.select(*keys, F.explode(F.sequence("_lo", "_hi", _week())).alias(time))
     obs = weekly.select(*keys, time, value, F.lit(False).alias("filled"))
     out = grid.join(obs, [*keys, time], "left")
     w = Window.partitionBy(*keys).orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
