@@ -105,21 +105,27 @@ def seeded_sample(df: DataFrame, key_cols, n: int, seed: int = SEED) -> DataFram
     return df.withColumn("_h", h).orderBy("_h", *key_cols).limit(n).drop("_h")
 
 
-def tail_holdout(df: DataFrame, order_cols, frac: float = 0.1, flag: str = "validation") -> DataFrame:
-    """Flag the last max(1, floor(frac·n)) rows in ``order_cols`` order.
+def ordered_positions(df: DataFrame, order_cols) -> DataFrame:
+    """Add ``_pos`` (1-based position in ``order_cols`` order) and ``_total`` without a global sort task.
 
     A distributed prefix sum: rows are range-partitioned by the order, each range's
-    row count is summed into an offset (one row per range), and rows are numbered
-    from the end within their range. The range-partitioned table is checkpointed to
-    the session's checkpoint folder so every pass sees the same ranges.
+    row count becomes an offset (one row per range), and rows are numbered within
+    their range. The range-partitioned table is checkpointed to the session's
+    checkpoint folder so every pass sees the same ranges.
     """
     ranged = df.repartitionByRange(*order_cols).withColumn("_pid", F.spark_partition_id()).checkpoint()
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
-    after = counts.withColumn("_after", F.coalesce(F.sum("_c").over(
-        Window.orderBy(F.col("_pid").desc()).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    before = counts.withColumn("_before", F.coalesce(F.sum("_c").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     total = counts.select(F.sum("_c")).scalar()
-    m = F.greatest(F.lit(1), F.floor(total * F.lit(frac)))
-    local = ranged.withColumn("_rn", F.row_number().over(
-        Window.partitionBy("_pid").orderBy(*[F.col(c).desc() for c in order_cols])))
-    j = local.join(after.select("_pid", "_after"), "_pid")
-    return j.withColumn(flag, (F.col("_after") + F.col("_rn")) <= m).drop("_pid", "_rn", "_after")
+    local = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_cols)))
+    j = local.join(before.select("_pid", "_before"), "_pid")
+    return j.withColumn("_pos", F.col("_before") + F.col("_rn")).withColumn("_total", total) \
+        .drop("_pid", "_rn", "_before")
+
+
+def tail_holdout(df: DataFrame, order_cols, frac: float = 0.1, flag: str = "validation") -> DataFrame:
+    """Flag the last max(1, floor(frac·n)) rows in ``order_cols`` order."""
+    pos = ordered_positions(df, order_cols)
+    m = F.greatest(F.lit(1), F.floor(F.col("_total") * F.lit(frac)))
+    return pos.withColumn(flag, F.col("_pos") > F.col("_total") - m).drop("_pos", "_total")

@@ -8,6 +8,12 @@ import numpy as np
 import pandas as pd
 
 
+def _nested(v):
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return [_nested(e) for e in v]
+    return None if v is None else round(float(v), 6)
+
+
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
@@ -15,7 +21,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
         if s.dtype == object:
             first = next((v for v in s if v is not None and not (isinstance(v, float) and math.isnan(v))), None)
             if isinstance(first, (list, np.ndarray)):
-                out[c] = s.map(lambda v: repr(np.asarray(v, dtype=float).round(6).tolist()) if v is not None else None)
+                out[c] = s.map(lambda v: repr(_nested(v)) if v is not None else None)
         if pd.api.types.is_datetime64_any_dtype(s):
             out[c] = pd.to_datetime(s).dt.tz_localize(None) if getattr(s.dt, "tz", None) is not None else s
     return out
