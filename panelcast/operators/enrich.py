@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from panelcast.config import STORE_TYPES
 from panelcast.functions.calendar import week_label, week_start
 from panelcast.operators.clean import remove_duplicates
+from panelcast.operators.profile import exact_quantiles
 
 # Calendar types that count as days off when not transferred; Transfer rows always count.
 DAY_OFF_TYPES: tuple[str, ...] = ("Holiday", "Additional")
@@ -96,7 +97,7 @@ def add_store_features(panel: DataFrame, shops: DataFrame, types=STORE_TYPES) ->
 def add_group_median(panel: DataFrame, train: DataFrame, group: str = "family", value: str = "sales_weekly",
                      out: str = "family_log_median") -> DataFrame:
     """ln(1 + median of ``value`` per group in ``train``); groups unseen in training get null."""
-    med = train.groupBy(group).agg(F.log1p(F.median(value)).alias(out))
+    med = exact_quantiles(train, value, {"_median": 0.5}, [group]).select(group, F.log1p("_median").alias(out))
     return panel.join(med, group, "left")
 
 

@@ -1,9 +1,9 @@
 """Profiling aggregates: descriptive statistics, sparsity, histograms, box plots,
 group totals and shares, value counts, correlations and table passports.
 
-Quantiles are exact (``percentile``, whose partial buffers hold one count per
-distinct value and merge across tasks) unless ``approx`` asks for the mergeable
-``percentile_approx`` sketch, which suits very large groups.
+Quantiles over whole tables or large groups are exact and distributed
+(``exact_quantiles``): no task ever holds all of a group's values, so one hot
+group is no bottleneck. ``percentile_approx`` remains for fast sketches.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import safe_corr
+from panelcast.sources.staging import shared_dir
 
 
 def quantile(col: str, p, approx: bool = False, accuracy: int = 10000):
@@ -20,19 +21,60 @@ def quantile(col: str, p, approx: bool = False, accuracy: int = 10000):
     return F.percentile(F.col(col), F.lit(p) if not isinstance(p, (list, tuple)) else F.array(*map(F.lit, p)))
 
 
+def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float], keys=()) -> DataFrame:
+    """Exact quantiles of the non-null ``value`` per ``keys``, interpolated as ``percentile`` does.
+
+    Spark's ``percentile`` merges one count per distinct value into a single task per
+    group, which a whole table or a hot group outgrows. Here values are counted per
+    (keys, value) first, so repeats collapse before the shuffle; the counts are
+    range-partitioned by (keys, value) and checkpointed, and a prefix sum over the
+    counts (partition offsets, then a running sum inside each partition) gives every
+    distinct value its span [start, end) of 0-based ranks. Each quantile at
+    position p·(n − 1) then reads the values whose spans hold its floor and ceiling.
+    Returns one row per group with a column per entry of ``probs``.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    keys = list(keys)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).cast("double").alias("_v")) \
+        .agg(F.count(F.lit(1)).alias("_c"))
+    ranged = counts.repartitionByRange(*keys, "_v").withColumn("_pid", F.spark_partition_id()).checkpoint()
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.groupBy("_pid", *keys).agg(F.sum("_c").alias("_s")).select(
+        "_pid", *keys, F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_s").over(Window.partitionBy(*keys)).alias("_n"))
+    running = Window.partitionBy("_pid", *keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    spans = ranged.select("*", F.sum("_c").over(running).alias("_run")).join(parts, ["_pid", *keys])
+    spans = spans.withColumn("_end", F.col("_before") + F.col("_run")).withColumn("_start", F.col("_end") - F.col("_c"))
+    pos = lambda p: F.lit(float(p)) * (F.col("_n") - 1)
+    at = lambda r: F.max(F.when((F.col("_start") <= r) & (r < F.col("_end")), F.col("_v")))
+    aggs = [F.max("_n").alias("_n")]
+    for name, p in probs.items():
+        aggs += [at(F.floor(pos(p))).alias(f"_{name}_lo"), at(F.ceil(pos(p))).alias(f"_{name}_hi")]
+    out = spans.groupBy(*keys).agg(*aggs)
+    cols = []
+    for name, p in probs.items():
+        x, lo, hi = pos(p), F.floor(pos(p)).cast("double"), F.ceil(pos(p)).cast("double")
+        vlo, vhi = F.col(f"_{name}_lo"), F.col(f"_{name}_hi")
+        cols.append(F.when(lo == hi, vlo).otherwise((hi - x) * vlo + (x - lo) * vhi).alias(name))
+    return out.select(*keys, *cols)
+
+
 def describe(df: DataFrame, col: str, name: str, digits: int = 2) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles, max of non-null values, rounded."""
     v = F.col(col)
     r = lambda c: F.round(c, digits)
+    q = exact_quantiles(df, col, {"q25": 0.25, "median": 0.5, "q75": 0.75})
     return df.agg(
         F.lit(name).alias("name"),
         F.count(v).alias("count"),
         r(F.avg(v)).alias("mean"),
         r(F.stddev_samp(v)).alias("std"),
         r(F.min(v)).alias("min"),
-        r(F.percentile(v, F.lit(0.25))).alias("q25"),
-        r(F.percentile(v, F.lit(0.5))).alias("median"),
-        r(F.percentile(v, F.lit(0.75))).alias("q75"),
+        r(q.select("q25").scalar()).alias("q25"),
+        r(q.select("median").scalar()).alias("median"),
+        r(q.select("q75").scalar()).alias("q75"),
         r(F.max(v)).alias("max"),
     )
 
@@ -40,11 +82,12 @@ def describe(df: DataFrame, col: str, name: str, digits: int = 2) -> DataFrame:
 def sparsity_profile(df: DataFrame, col: str, small: float = 5.0, unreliable_pct: float = 20.0) -> DataFrame:
     """Mean, median, p95, p99, % zeros, % below ``small``; flags MAPE as unreliable."""
     v = F.col(col)
+    q = exact_quantiles(df, col, {"median": 0.5, "p95": 0.95, "p99": 0.99})
     out = df.agg(
         F.avg(v).alias("mean"),
-        F.percentile(v, F.lit(0.5)).alias("median"),
-        F.percentile(v, F.lit(0.95)).alias("p95"),
-        F.percentile(v, F.lit(0.99)).alias("p99"),
+        q.select("median").scalar().alias("median"),
+        q.select("p95").scalar().alias("p95"),
+        q.select("p99").scalar().alias("p99"),
         (F.lit(100.0) * F.avg((v == 0).cast("double"))).alias("zero_pct"),
         (F.lit(100.0) * F.avg((v < small).cast("double"))).alias("below5_pct"),
     )
@@ -67,9 +110,7 @@ def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
 
 def box_stats(df: DataFrame, col: str, whisker: float = 1.5) -> DataFrame:
     """Quartiles, whiskers at the last values within ``whisker``·IQR, and the outlier count."""
-    q = df.agg(F.percentile(F.col(col), F.lit(0.25)).alias("q1"),
-               F.percentile(F.col(col), F.lit(0.5)).alias("median"),
-               F.percentile(F.col(col), F.lit(0.75)).alias("q3"))
+    q = exact_quantiles(df, col, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     q1 = q.select("q1").scalar()
     q3 = q.select("q3").scalar()
     iqr = q3 - q1

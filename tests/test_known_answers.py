@@ -141,3 +141,23 @@ def test_chi2_tail_matches_closed_forms(spark):
     assert r.a == pytest.approx(math.exp(-1.516667 / 2), abs=1e-9)
     assert r.b == pytest.approx(math.erfc(math.sqrt(1.5)), abs=1e-6)
     assert r.c == pytest.approx(0.841345, abs=1e-6)
+
+
+def test_exact_quantiles_equal_percentile_with_a_hot_group(spark):
+    from panelcast.operators.profile import exact_quantiles
+    rng = np.random.default_rng(1)
+    rows = [(str(g), float(v) if rng.random() > 0.1 else None)
+            for g in range(5) for v in rng.integers(0, 30, int(rng.integers(1, 400)))]
+    rows += [("hot", 7.0)] * 3000 + [("hot", float(x)) for x in range(50)] + [("all_null", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(13)
+    probs = {"p0": 0.0, "p25": 0.25, "p50": 0.5, "p95": 0.95, "p99": 0.99, "p100": 1.0}
+    got = {r["g"]: r for r in exact_quantiles(df, "v", probs, ["g"]).collect()}
+    expected = df.groupBy("g").agg(*[F.percentile("v", F.lit(p)).alias(k) for k, p in probs.items()]).collect()
+    for r in expected:
+        if r["g"] == "all_null":
+            assert r["g"] not in got
+            continue
+        assert [got[r["g"]][k] for k in probs] == [r[k] for k in probs]
+    whole = exact_quantiles(df, "v", probs).collect()[0]
+    assert [whole[k] for k in probs] == list(df.agg(*[F.percentile("v", F.lit(p)) for p in probs.values()]).collect()[0])
+    assert all(v is None for v in exact_quantiles(df.where("v < 0"), "v", probs).collect()[0])
