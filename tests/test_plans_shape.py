@@ -24,3 +24,12 @@ def test_scan_reads_only_needed_columns(spark):
     df = profiling.holiday_value_counts(spark, os.path.join(data_root(), "sf0.001"))
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert "description" not in plan.split("ReadSchema")[-1].split("\n")[0]
+
+
+def test_table_and_family_quantiles_avoid_single_task_percentile(spark):
+    from panelcast.plans import features, profiling
+    base = os.path.join(data_root(), "sf0.001")
+    for df in [profiling.describe_sales(spark, base), profiling.sales_box_stats(spark, base),
+               features.family_median_encoding(spark, base)]:
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert "percentile(" not in plan and "median(" not in plan
