@@ -14,6 +14,7 @@ from panelcast.config import CUTOFF, HORIZONS, KEYS, SEED
 from panelcast.functions import metrics as M
 from panelcast.functions.columns import clip_lower
 from panelcast.operators.windows import series_window
+from panelcast.sources.staging import shared_dir
 
 PRED_COLS = ("model", "horizon", "origin_date", "target_date", "y_true", "y_pred")
 
@@ -113,6 +114,7 @@ def ordered_positions(df: DataFrame, order_cols) -> DataFrame:
     their range. The range-partitioned table is checkpointed to the session's
     checkpoint folder so every pass sees the same ranges.
     """
+    shared_dir(df.sparkSession)  # registers a checkpoint folder where the session has none
     ranged = df.repartitionByRange(*order_cols).withColumn("_pid", F.spark_partition_id()).checkpoint()
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
     before = counts.withColumn("_before", F.coalesce(F.sum("_c").over(

@@ -33,9 +33,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float], keys=())
     position p·(n − 1) then reads the values whose spans hold its floor and ceiling.
     Returns one row per group with a column per entry of ``probs``.
     """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    shared_dir(df.sparkSession)  # registers a checkpoint folder where the session has none
     keys = list(keys)
     counts = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).cast("double").alias("_v")) \
         .agg(F.count(F.lit(1)).alias("_c"))

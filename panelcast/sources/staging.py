@@ -1,31 +1,36 @@
 """Staged tables, CSV reports and the shared work folder.
 
 Jobs that persist results write them under a work folder on shared storage. The
-folder comes from the session's ``spark.checkpoint.dir``; when a session sets none,
-a folder under the session's warehouse directory is used and registered as the
-checkpoint directory, so lineage cuts and staged tables land on the same storage.
+folder comes from the session's ``spark.checkpoint.dir``. When a session sets none, it
+is the checkpoint directory already registered, else a folder under the warehouse
+directory. Lineage cuts and staged tables then land on the same storage.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for staged tables and checkpoints of this session."""
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        return conf.rstrip("/")
-    base = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").rstrip("/")
-    path = f"{base}/panelcast-work"
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    """The shared folder for staged tables; also registers it for checkpoints if none is registered."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir', 'spark-warehouse').rstrip('/')}/panelcast-work"
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def stage_dir(spark: SparkSession, job: str) -> str:
-    """Folder of one job's staged outputs under the shared folder."""
-    return f"{shared_dir(spark)}/{job}"
+    """A new folder for the staged outputs of one run of a job.
+
+    Every run gets its own folder, so a second run never overwrites files behind a
+    result of the first that has not been read yet.
+    """
+    return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex}"
 
 
 def write_stage(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
