@@ -3,10 +3,11 @@
 One hash per shingle fills all bins of a document's signature (one-permutation hashing);
 an empty bin takes the value of the first filled bin in its own fixed random order, which
 keeps the agreement of two signatures an unbiased estimate of their similarity. Bands of
-bins are the buckets in which similar documents meet. A bucket sends no pairs of its
-members, only star-shaped edges to a few centres. Once those are confirmed, only pairs
-that still lie in different groups are compared, so a bucket of near copies costs edges
-in proportion to its size and still no link between groups is lost to the stars.
+bins are the buckets in which similar documents meet. Buckets yield star-shaped edges to
+centres instead of all pairs: first one edge per document, then edges to the centres of
+groups it is not yet linked with. Only pairs that still lie in different groups are
+compared last, so near copies cost edges in proportion to their number, and no link
+between groups is lost to the stars.
 Documents with equal shingle sets are one node throughout.
 """
 
@@ -31,7 +32,7 @@ BAND = 6
 BANDS = BINS // BAND
 # Masks that reorder ids, so that each bucket gets centres beyond its smallest and largest id.
 REORDER = (0x2AAAAAAAAAAAAAAA, 0x1999999999999999)
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 class _WordHashes(dict):
@@ -143,6 +144,39 @@ def _pair(x, y) -> list:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
 
+def _component(table: DataFrame, groups: DataFrame, node: str, name: str) -> DataFrame:
+    """Add the component of a node column; a node without links is its own."""
+    return table.join(groups.select(F.col("node").alias(node), F.col("component").alias(name)), node, "left") \
+        .withColumn(name, F.coalesce(name, node))
+
+
+def _nearest_centres(buckets: DataFrame, groups: None, percent: int) -> DataFrame:
+    """One edge for each document: to the smallest first centre among its buckets."""
+    return buckets.withColumn("centre", F.col("centres")[0]).where(F.col("id") != F.col("centre")) \
+        .groupBy("id").agg(F.min("centre").alias("centre")).select(*_pair("id", "centre"))
+
+
+def _all_centres(buckets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Edges from each document to those centres of its buckets that lie in other groups."""
+    edges = buckets.select("id", F.explode(F.array_distinct("centres")).alias("centre")) \
+        .where(F.col("id") != F.col("centre")).distinct()
+    edges = _component(_component(edges, groups, "id", "own"), groups, "centre", "other")
+    return edges.where(F.col("own") != F.col("other")).select(*_pair("id", "centre")).distinct()
+
+
+def _all_apart(buckets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """All pairs of a bucket that still lie in different groups and whose sizes allow a link."""
+    grouped = _component(buckets.select("band", "id", "n"), groups, "id", "component")
+    split = grouped.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")) \
+        .where(F.col("lo") != F.col("hi")).select("band")
+    apart = parquet_stage(grouped.join(split, "band"), stage_dir(buckets.sparkSession, "apart"))
+    other = apart.select("band", F.col("id").alias("id2"), F.col("n").alias("n2"), F.col("component").alias("component2"))
+    return apart.join(other, "band").where(
+        (F.col("id") < F.col("id2")) & (F.col("component") != F.col("component2"))
+        & (100 * F.least("n", "n2") >= percent * F.greatest("n", "n2"))) \
+        .select(F.col("id").alias("a"), F.col("id2").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs(doc_id, text)``: doc_id, n_shingles, component_id, kept.
 
@@ -164,28 +198,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .select("band", F.array("c0", "c1", *[F.col(f"c{i}").bitwiseXOR(F.lit(m)) for i, m in enumerate(REORDER, 2)])
                 .alias("centres"))
     buckets = parquet_stage(members.join(shared, "band"), stage_dir(spark, "buckets"))
-    stars = parquet_stage(
-        buckets.select("id", F.explode(F.array_distinct("centres")).alias("centre")).where(F.col("id") != F.col("centre"))
-        .select(*_pair("id", "centre")).distinct(), stage_dir(spark, "stars"))
-    links = parquet_stage(_confirmed(stars, docs, width, percent), stage_dir(spark, "links"))
-    groups = connected_components(links)
-
-    # Pairs of a bucket that no confirmed star has brought together yet.
-    grouped = buckets.select("band", "id", "n").join(groups.withColumnRenamed("node", "id"), "id", "left") \
-        .withColumn("component", F.coalesce("component", "id"))
-    split = grouped.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")) \
-        .where(F.col("lo") != F.col("hi")).select("band")
-    apart = parquet_stage(grouped.join(split, "band"), stage_dir(spark, "apart"))
-    other = apart.select("band", F.col("id").alias("id2"), F.col("n").alias("n2"), F.col("component").alias("component2"))
-    rest = apart.join(other, "band").where(
-        (F.col("id") < F.col("id2")) & (F.col("component") != F.col("component2"))
-        & (100 * F.least("n", "n2") >= percent * F.greatest("n", "n2"))) \
-        .select(F.col("id").alias("a"), F.col("id2").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
-    rest = parquet_stage(rest, stage_dir(spark, "rest"))
-    if not rest.isEmpty():
-        more = parquet_stage(_confirmed(rest, docs, width, percent), stage_dir(spark, "more-links"))
-        if not more.isEmpty():
-            groups = connected_components(links.unionByName(more))
+    links = tried = groups = None
+    for candidates in (_nearest_centres, _all_centres, _all_apart):
+        pairs = candidates(buckets, groups, percent)
+        if tried is not None:
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        pairs = parquet_stage(pairs, stage_dir(spark, "pairs"))
+        found = parquet_stage(_confirmed(pairs, docs, width, percent), stage_dir(spark, "links"))
+        tried = pairs if tried is None else tried.unionByName(pairs)
+        if links is None or not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            groups = parquet_stage(connected_components(links), stage_dir(spark, "groups"))
 
     named = nodes.join(groups, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id"))
     own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
@@ -199,10 +222,14 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     Of rows that repeat a doc_id one stays; rows with a null doc_id all stay.
     """
-    dropped = near_duplicates(docs, width, percent).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
-    unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti") \
-        .withColumn("_unnamed", unnamed).dropDuplicates(["doc_id", "_unnamed"]).drop("_unnamed")
+    dropped = near_duplicates(docs, width, percent).where(~F.col("kept")).select("doc_id").distinct()
+    kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    repeated = parquet_stage(docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.count("*").alias("n"))
+                             .where("n > 1").select("doc_id"), stage_dir(docs.sparkSession, "repeated-ids"))
+    if repeated.isEmpty():
+        return kept
+    again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(again).select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 # A space next to other white space, where cutting at spaces would change the pieces.
 ENTANGLED = re.compile(r" \s|\s ")
 # Words remembered by one worker (about 100 bytes each).
-REMEMBERED = 600_000
+REMEMBERED = 250_000
 
 
 def _byte_of_letter() -> dict[str, int]:
