@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 # Series keys and time column of the weekly panel.
 KEYS: tuple[str, ...] = ("store_nbr", "family")
 TIME = "date"
@@ -25,19 +23,3 @@ SEED = 42
 VOLUME_TIER_FAMILIES: tuple[str, ...] = ("PANTRY STAPLES", "FRESH PRODUCE")
 # Store formats that get a one-hot flag.
 STORE_TYPES: tuple[str, ...] = ("A", "B", "C", "D", "E")
-
-
-@dataclass(frozen=True)
-class SeriesSpec:
-    """Names the key, time and value columns of a long panel table."""
-
-    keys: tuple[str, ...] = KEYS
-    time: str = TIME
-    value: str = TARGET
-    extra: dict = field(default_factory=dict)
-
-    def with_value(self, value: str) -> "SeriesSpec":
-        return SeriesSpec(self.keys, self.time, value, self.extra)
-
-
-DEFAULT_SPEC = SeriesSpec()

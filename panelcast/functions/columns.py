@@ -25,11 +25,6 @@ def clip_upper(c, bound) -> Column:
     return F.when(c > b, b).otherwise(c)
 
 
-def nan_to_null(c) -> Column:
-    c = _col(c)
-    return F.when(F.isnan(c), F.lit(None)).otherwise(c)
-
-
 def log1p_clipped(c) -> Column:
     """ln(1 + max(x, 0)); nulls stay null."""
     return F.log1p(clip_lower(c, 0.0))

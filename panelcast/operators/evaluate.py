@@ -16,9 +16,6 @@ from panelcast.functions.columns import clip_lower
 from panelcast.operators.windows import series_window
 from panelcast.sources.staging import shared_dir
 
-PRED_COLS = ("model", "horizon", "origin_date", "target_date", "y_true", "y_pred")
-
-
 def stand_in_forecasts(weekly: DataFrame, horizons=HORIZONS, cutoff: str = CUTOFF, keys=KEYS,
                        value: str = "sales_weekly", season: int = 52) -> DataFrame:
     """Three simple forecasts of each target row t with week ≥ cutoff, at each horizon h.

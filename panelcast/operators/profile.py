@@ -15,12 +15,6 @@ from panelcast.functions.columns import safe_corr
 from panelcast.sources.staging import shared_dir
 
 
-def quantile(col: str, p, approx: bool = False, accuracy: int = 10000):
-    if approx:
-        return F.percentile_approx(col, p, accuracy)
-    return F.percentile(F.col(col), F.lit(p) if not isinstance(p, (list, tuple)) else F.array(*map(F.lit, p)))
-
-
 def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float], keys=()) -> DataFrame:
     """Exact quantiles of the non-null ``value`` per ``keys``, interpolated as ``percentile`` does.
 

@@ -77,12 +77,6 @@ def weekly_total(clean: DataFrame, value: str = "sales", time: str = "date",
     return spine.join(totals, time, "left").select(time, F.coalesce(F.col(out), zero).alias(out))
 
 
-def forward_fill(df: DataFrame, col: str, keys=(), time: str = "date", out: str | None = None) -> DataFrame:
-    """Last earlier non-null value within each series (the value itself when present)."""
-    w = Window.partitionBy(*keys).orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
-    return df.withColumn(out or col, F.last(col, ignorenulls=True).over(w))
-
-
 def fill_gaps(prices: DataFrame, value: str = "dcoilwtico", time: str = "date") -> DataFrame:
     """Daily series on a full calendar: daily mean, forward-filled, then back-filled at the start.
 

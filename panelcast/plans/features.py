@@ -17,7 +17,7 @@ from panelcast.operators.quality import report_rows
 from panelcast.operators.resample import fill_gaps, weekly_aggregation
 from panelcast.plans.common import (CLEAN_SALES_CTE, OIL_FILLED_CTE, WEEK_OF, WEEKLY_PANEL_CTE, cleaned_sales,
                                     cutoff_lit, table, weekly_oil_of, weekly_panel_of)
-from panelcast.sources.staging import parquet_stage, stage_dir
+from panelcast.sources.staging import csv_report, parquet_stage, stage_dir
 
 KEY_COLS = ["store_nbr", "family", "date"]
 C = CUTOFF
@@ -298,7 +298,10 @@ def enrich_daily_sales_table(spark: SparkSession, base_dir: str, out_path: str)
 
 
 def enrich_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    out, _ = enrich_daily_sales_table(spark, base_dir, f"{stage_dir(spark, 'enrich_daily_sales')}/table")
+    """Enriched daily sales, staged in the session's shared folder with a report of the joins."""
+    folder = stage_dir(spark, "enrich_daily_sales")
+    out, report = enrich_daily_sales_table(spark, base_dir, f"{folder}/table")
+    csv_report(report, f"{folder}/report")
     return out
 
 
@@ -394,9 +397,10 @@ def build_model_features(weekly: DataFrame, holidays: DataFrame, shops: DataFram
 def model_feature_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly training and test feature tables of the global models, written as stage tables."""
     feats = build_model_features(weekly_panel_of(spark, base_dir), table(spark, base_dir, "holiday_calendar"),
-                                 table(spark, base_dir, "shops"), one_hot=False)
+                                 table(spark, base_dir, "shops"))
     out = parquet_stage(feats, f"{stage_dir(spark, 'model_feature_tables')}/features", partition_by=("split",))
-    return out.select(*KEY_COLS, "split", "sales_weekly", *MODEL_FEATURES)
+    flags = [c for c in out.columns if c.startswith("family_") and c not in MODEL_FEATURES]
+    return out.select(*KEY_COLS, "split", "sales_weekly", *MODEL_FEATURES, *flags)
 
 
 LIBRARY_FEATURES: tuple[str, ...] = (

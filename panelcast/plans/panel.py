@@ -10,7 +10,7 @@ from panelcast.operators import clean as clean_ops
 from panelcast.operators import resample, windows
 from panelcast.plans.common import (CLEAN_SALES_CTE, OIL_FILLED_CTE, WEEKLY_PANEL_CTE, cleaned_sales,
                                     cutoff_lit, table, weekly_panel_of)
-from panelcast.sources.staging import parquet_stage, stage_dir
+from panelcast.sources.staging import csv_report, parquet_stage, stage_dir
 
 KEY_COLS = ["store_nbr", "family", "date"]
 
@@ -23,8 +23,10 @@ def clean_daily_sales_table(spark: SparkSession, base_dir: str, out_path: str) -
 
 
 def clean_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cleaned daily sales, staged as a table in the session's shared folder."""
-    cleaned, _ = clean_daily_sales_table(spark, base_dir, f"{stage_dir(spark, 'clean_daily_sales')}/table")
+    """Cleaned daily sales, staged in the session's shared folder with a report of what cleaning changed."""
+    folder = stage_dir(spark, "clean_daily_sales")
+    cleaned, report = clean_daily_sales_table(spark, base_dir, f"{folder}/table")
+    csv_report(report, f"{folder}/report")
     return cleaned
 
 

@@ -24,7 +24,8 @@ def adf_test(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stationarity_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per series: weeks and filled weeks, ADF on levels and first differences, lag-52 ACF
-    significance, and the chosen differencing order (0, 1, or 2 when neither test rejects)."""
+    significance, and the chosen differencing order (0, 1, or 2 when neither
+    test rejects; null for constant or too short series)."""
     reg = regular_series(spark, base_dir)
     lev = S.adf_test(reg).select("store_nbr", "family", "n", F.col("statistic").alias("adf_level"),
                                  F.col("pvalue").alias("p_level"))
@@ -35,7 +36,8 @@ def stationarity_report(spark: SparkSession, base_dir: str) -> DataFrame:
         "store_nbr", "family", F.col("r").alias("acf_52"), F.col("significant").alias("seasonal_52"))
     out = lev.join(dif, ["store_nbr", "family"], "left").join(filled, ["store_nbr", "family"], "left") \
         .join(seas, ["store_nbr", "family"], "left")
-    d = F.when(F.col("p_level") <= 0.05, 0).when(F.col("p_diff") <= 0.05, 1).otherwise(2)
+    d = F.when(F.col("p_level") <= 0.05, 0).when(F.col("p_diff") <= 0.05, 1) \
+        .when(F.col("p_level").isNotNull() & F.col("p_diff").isNotNull(), 2)
     return out.withColumn("d", d).withColumn("seasonal_52", F.coalesce("seasonal_52", F.lit(False)))
 
 
