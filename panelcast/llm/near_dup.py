@@ -5,9 +5,14 @@ an empty bin takes the value of the first filled bin in its own fixed random ord
 keeps the agreement of two signatures an unbiased estimate of their similarity. Bands of
 bins are the buckets in which similar documents meet. Buckets yield star-shaped edges to
 centres instead of all pairs: first one edge per document, then edges to the centres of
-groups it is not yet linked with. Only pairs that still lie in different groups are
-compared last, so near copies cost edges in proportion to their number, and no link
-between groups is lost to the stars.
+groups it is not yet linked with.
+
+Links that the stars miss are found without pairing up the rest of a bucket. Each bucket
+gets a hub, the best-linked document of its largest group, and each of its documents is
+written as the shingles in which it differs from the hub. Two sets differ from each other
+exactly where their differences from the hub differ, so two documents that are not both
+linked with the hub can be linked only if they share a certain number of those shingles.
+A prefix filter on them, rarest first, loses no such pair and lists few others.
 Documents with equal shingle sets are one node throughout.
 """
 
@@ -19,7 +24,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.components import connected_components
@@ -115,29 +120,37 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
         .mapInArrow(run, "doc_id long, n_shingles long, set_key binary, bands array<long>")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
+def _with_sets(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """Add the full shingle sets ``sa`` and ``sb`` of the documents ``a`` and ``b``."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingle_hashes(t.as_py(), width).tobytes() for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.large_binary()).cast(pa.binary())],
                                              names=["id", "shingles"])
 
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi")
+    full = parquet_stage(texts.mapInArrow(sets, "id long, shingles binary"), stage_dir(docs.sparkSession, "shingle-sets"))
+    return pairs.join(full.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a") \
+        .join(full.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b")
+
+
+def _set_pairs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for x, y in zip(batch.column("sa"), batch.column("sb")):
+        yield np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column("sa"), batch.column("sb")):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
+            for x, y in _set_pairs(batch):
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi")
-    full = parquet_stage(texts.mapInArrow(sets, "id long, shingles binary"), stage_dir(docs.sparkSession, "shingle-sets"))
-    return pairs.join(full.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a") \
-        .join(full.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b") \
-        .select("a", "b", "sa", "sb").mapInArrow(similar, "a long, b long").distinct()
+    return _with_sets(pairs, docs, width).select("a", "b", "sa", "sb").mapInArrow(similar, "a long, b long").distinct()
 
 
 def _pair(x, y) -> list:
@@ -150,13 +163,13 @@ def _component(table: DataFrame, groups: DataFrame, node: str, name: str) -> Dat
         .withColumn(name, F.coalesce(name, node))
 
 
-def _nearest_centres(buckets: DataFrame, groups: None, percent: int) -> DataFrame:
+def _nearest_centres(buckets: DataFrame) -> DataFrame:
     """One edge for each document: to the smallest first centre among its buckets."""
     return buckets.withColumn("centre", F.col("centres")[0]).where(F.col("id") != F.col("centre")) \
         .groupBy("id").agg(F.min("centre").alias("centre")).select(*_pair("id", "centre"))
 
 
-def _all_centres(buckets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _all_centres(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     """Edges from each document to those centres of its buckets that lie in other groups."""
     edges = buckets.select("id", F.explode(F.array_distinct("centres")).alias("centre")) \
         .where(F.col("id") != F.col("centre")).distinct()
@@ -164,17 +177,71 @@ def _all_centres(buckets: DataFrame, groups: DataFrame, percent: int) -> DataFra
     return edges.where(F.col("own") != F.col("other")).select(*_pair("id", "centre")).distinct()
 
 
-def _all_apart(buckets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """All pairs of a bucket that still lie in different groups and whose sizes allow a link."""
-    grouped = _component(buckets.select("band", "id", "n"), groups, "id", "component")
-    split = grouped.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")) \
-        .where(F.col("lo") != F.col("hi")).select("band")
-    apart = parquet_stage(grouped.join(split, "band"), stage_dir(buckets.sparkSession, "apart"))
-    other = apart.select("band", F.col("id").alias("id2"), F.col("n").alias("n2"), F.col("component").alias("component2"))
-    return apart.join(other, "band").where(
-        (F.col("id") < F.col("id2")) & (F.col("component") != F.col("component2"))
-        & (100 * F.least("n", "n2") >= percent * F.greatest("n", "n2"))) \
-        .select(F.col("id").alias("a"), F.col("id2").alias("b")).distinct()
+def _around_hubs(buckets: DataFrame, groups: DataFrame, links: DataFrame) -> DataFrame:
+    """(a, b, home, component): the hub of each bucket that holds several groups, with each document there.
+
+    home is the hub's group and component the document's.
+    """
+    ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
+    hubs = ends.join(groups, "node").groupBy(F.col("component").alias("home")) \
+        .agg(F.max_by("node", F.struct("degree", "node")).alias("hub"))
+    grouped = parquet_stage(_component(buckets.select("band", "id"), groups, "id", "component"),
+                            stage_dir(buckets.sparkSession, "grouped"))
+    split = grouped.groupBy("band", "component").agg(F.count("*").alias("size")).groupBy("band") \
+        .agg(F.max_by("component", F.struct("size", "component")).alias("home"), F.count("*").alias("groups")) \
+        .where("groups > 1").join(hubs, "home", "left").select("band", "home", F.coalesce("hub", "home").alias("a"))
+    return grouped.join(split, "band").where(F.col("id") != F.col("a")) \
+        .select("a", F.col("id").alias("b"), "home", "component").distinct()
+
+
+def _differences(around: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Each document's shingles that only it or only its hub has, and how many of them to look up.
+
+    ``linked`` tells whether document and hub are linked. Of the differences in a fixed
+    order, a partner not linked with the hub shares one of the first ``near``, and a partner
+    linked with it one of the first ``far``; a linked document has only partners of the first kind.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for hub, own in _set_pairs(batch):
+                apart = np.setxor1d(hub, own, assume_unique=True)
+                both = (len(hub) + len(own) - len(apart)) // 2
+                linked = 100 * both >= percent * (both + len(apart))
+                # Linked sets of x and y shingles differ in at most (x + y) * (100 - percent) / (100 + percent).
+                whole, part = 100 + percent, 100 - percent
+                shared = (whole * len(apart) + part * (len(hub) - len(own))) // (2 * whole) + 1
+                least = -((part * (len(hub) + len(own)) - whole * len(apart)) // (2 * whole))
+                near = len(apart) - shared + 1
+                found.append((len(own), linked, near, near if linked else len(apart) - least + 1,
+                              xxhash.xxh3_64_intdigest(apart.tobytes()) >> 1, apart.view(np.int64)))
+            n, linked, near, far, version, apart = zip(*found) if found else [()] * 6
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("a", "b", "home", "component")), pa.array(n, pa.int64()),
+                 pa.array(linked, pa.bool_()), pa.array(near, pa.int64()), pa.array(far, pa.int64()),
+                 pa.array(version, pa.int64()), pa.array(apart, pa.list_(pa.int64()))],
+                names=["hub", "id", "home", "component", "n", "linked", "near", "far", "version", "apart"])
+
+    return _with_sets(around, docs, width).select("a", "b", "home", "component", "sa", "sb").mapInArrow(
+        run, "hub long, id long, home long, component long, n long, linked boolean, near long, far long, "
+             "version long, apart array<long>")
+
+
+def _sharing_differences(found: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents in different groups that share enough of their differences from a hub to be linked."""
+    items = found.select("*", F.size("apart").alias("size"), F.explode("apart").alias("item")).drop("apart", "home")
+    common = items.groupBy("hub", "item").agg(F.count("*").alias("uses")).where("uses > 1")
+    one = Window.partitionBy("hub", "id", "version")
+    # Differences that no other document has come first in the order and need no row.
+    place = F.col("size") - F.count("*").over(one) + F.row_number().over(one.orderBy("uses", "item"))
+    index = parquet_stage(items.join(common, ["hub", "item"]).withColumn("place", place).where("place <= far")
+                          .drop("size", "uses", "version", "far"), stage_dir(found.sparkSession, "differences"))
+    x, y = index.where(~F.col("linked")).alias("x"), index.where("place <= near").alias("y")
+    return x.join(y, (F.col("x.hub") == F.col("y.hub")) & (F.col("x.item") == F.col("y.item"))
+                  & (F.col("x.component") != F.col("y.component"))
+                  & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
+                  & (F.col("y.linked") | ((F.col("x.place") <= F.col("x.near")) & (F.col("x.id") < F.col("y.id"))))) \
+        .select(*_pair(F.col("x.id"), F.col("y.id"))).distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -198,17 +265,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .select("band", F.array("c0", "c1", *[F.col(f"c{i}").bitwiseXOR(F.lit(m)) for i, m in enumerate(REORDER, 2)])
                 .alias("centres"))
     buckets = parquet_stage(members.join(shared, "band"), stage_dir(spark, "buckets"))
-    links = tried = groups = None
-    for candidates in (_nearest_centres, _all_centres, _all_apart):
-        pairs = candidates(buckets, groups, percent)
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = parquet_stage(pairs, stage_dir(spark, "pairs"))
-        found = parquet_stage(_confirmed(pairs, docs, width, percent), stage_dir(spark, "links"))
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        if links is None or not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            groups = parquet_stage(connected_components(links), stage_dir(spark, "groups"))
+    near = parquet_stage(_nearest_centres(buckets), stage_dir(spark, "pairs"))
+    links = parquet_stage(_confirmed(near, docs, width, percent), stage_dir(spark, "links"))
+    groups = parquet_stage(connected_components(links), stage_dir(spark, "groups"))
+
+    others = parquet_stage(_all_centres(buckets, groups).join(near, ["a", "b"], "left_anti"), stage_dir(spark, "pairs"))
+    links = links.unionByName(parquet_stage(_confirmed(others, docs, width, percent), stage_dir(spark, "links")))
+    groups = parquet_stage(connected_components(links), stage_dir(spark, "groups"))
+
+    found = parquet_stage(_differences(_around_hubs(buckets, groups, links), docs, width, percent),
+                          stage_dir(spark, "hubs"))
+    to_hubs = found.where(F.col("linked") & (F.col("home") != F.col("component"))).select(*_pair("hub", "id"))
+    pairs = parquet_stage(_sharing_differences(found, percent).join(near.unionByName(others), ["a", "b"], "left_anti"),
+                          stage_dir(spark, "pairs"))
+    last = parquet_stage(_confirmed(pairs, docs, width, percent).unionByName(to_hubs), stage_dir(spark, "links"))
+    if not last.isEmpty():
+        groups = parquet_stage(connected_components(links.unionByName(last)), stage_dir(spark, "groups"))
 
     named = nodes.join(groups, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id"))
     own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))

@@ -53,6 +53,28 @@ def test_groups_equal_all_pairs(spark, width):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_shared_differences_lose_no_link(spark):
+    """Around one hub, every linked pair is listed unless both are linked with the hub."""
+    rng = random.Random(8)
+    hub = [f"w{i}" for i in range(120)]
+    rows = [(0, " ".join(hub))]
+    for i in range(1, 90):
+        # Later texts repeat most edits of an earlier one, so some are linked only with each other.
+        copy = rows[rng.randrange(1, i)][1].split() if i > 40 else list(hub)
+        for _ in range(rng.choice([1, 2, 4]) if i > 40 else rng.choice([2, 5, 8, 14])):
+            copy[rng.randrange(len(copy))] = f"x{rng.randrange(300)}"
+        rows.append((i, " ".join(copy)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    around = spark.createDataFrame([(0, i, 0, i) for i in range(1, 90)], "a long, b long, home long, component long")
+    found = near_dup._differences(around, docs, 2, 80)
+    listed = {tuple(r) for r in near_dup._sharing_differences(found, 80).collect()}
+    sets = {i: set(near_dup.shingle_hashes(t, 2).tolist()) for i, t in rows}
+    linked = {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    wanted = {(a, b) for a, b in linked if a and not ((0, a) in linked and (0, b) in linked)}
+    assert {r.id for r in found.collect() if r.linked} == {b for a, b in linked if a == 0}
+    assert len(wanted) > 20 and wanted <= listed
+
+
 def test_one_of_each_group_stays_with_its_columns(spark):
     rows = [(1, "a b c d e f"), (2, "a b c d e f"), (2, "a b c d e f"), (3, "x"), (3, "x"), (None, "x"), (None, "x"), (4, None)]
     docs = spark.createDataFrame([(i, t, "s", "x") for i, t in rows], SCHEMA)
