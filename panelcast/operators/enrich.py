@@ -29,6 +29,26 @@ def effective_holidays(holidays: DataFrame) -> DataFrame:
     return holidays.where((t.isin(*DAY_OFF_TYPES) & ~F.col("transferred")) | (t == TRANSFER_TYPE))
 
 
+def store_holidays(shops: DataFrame, holidays: DataFrame) -> DataFrame:
+    """One row per store and day off there, with a flag per locale and the number of holidays.
+
+    Place names match without case and without white space at their ends. Each store asks
+    for its country, state and city, so the match is a join on equal keys.
+    """
+    def name(c):
+        return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
+
+    places = shops.select("store_nbr", F.explode(F.array(
+        F.struct(F.lit("National").alias("locale"), F.lit("").alias("place")),
+        F.struct(F.lit("Regional").alias("locale"), name("state").alias("place")),
+        F.struct(F.lit("Local").alias("locale"), name("city").alias("place")))).alias("p")).select("store_nbr", "p.*")
+    days = effective_holidays(holidays).withColumn(
+        "place", F.when(F.col("locale") == "National", "").otherwise(name("locale_name")))
+    return places.join(days, ["locale", "place"]).groupBy("store_nbr", "date").agg(
+        *[F.max((F.col("locale") == locale).cast("int")).alias(f"is_{locale.lower()}")
+          for locale in ("National", "Regional", "Local")], F.count_distinct("description").alias("holidays"))
+
+
 def daily_national_flag(dates: DataFrame, holidays: DataFrame, time: str = "date") -> DataFrame:
     """1 on dates with an untransferred National row of any type, else 0."""
     nat = holidays.where((F.col("locale") == "National") & ~F.col("transferred")) \

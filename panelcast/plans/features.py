@@ -12,7 +12,7 @@ from panelcast.config import CUTOFF, LAGS, ROLLING_WINDOWS, STORE_TYPES, VOLUME_
 from panelcast.functions import calendar as cal
 from panelcast.functions.columns import log1p_clipped
 from panelcast.operators import encoders, enrich, windows
-from panelcast.operators.clean import latest_per_key, remove_duplicates
+from panelcast.operators.clean import SALES_KEY, SALES_ORDER, clean_daily_sales, latest_per_key, remove_duplicates
 from panelcast.operators.quality import report_rows
 from panelcast.operators.resample import fill_gaps, weekly_aggregation
 from panelcast.plans.common import (CLEAN_SALES_CTE, OIL_FILLED_CTE, WEEK_OF, WEEKLY_PANEL_CTE, cleaned_sales,
@@ -42,6 +42,21 @@ EFFECTIVE_HOLIDAYS_SQL = """SELECT * FROM holiday_calendar
 WHERE (type IN ('Holiday', 'Additional') AND NOT transferred) OR type = 'Transfer'"""
 
 
+def store_holiday_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days off of each store: National ones, and those of its own state (Regional) or city (Local)."""
+    return enrich.store_holidays(table(spark, base_dir, "shops"), table(spark, base_dir, "holiday_calendar"))
+
+
+STORE_HOLIDAY_CALENDAR_SQL = "WITH e AS (" + EFFECTIVE_HOLIDAYS_SQL + """)
+SELECT s.store_nbr, e.date, max(CAST(e.locale = 'National' AS INT)) AS is_national,
+       max(CAST(e.locale = 'Regional' AS INT)) AS is_regional, max(CAST(e.locale = 'Local' AS INT)) AS is_local,
+       count(DISTINCT e.description) AS holidays
+FROM shops s JOIN e ON e.locale = 'National'
+  OR (e.locale = 'Regional' AND lower(trim(e.locale_name)) = lower(trim(s.state)))
+  OR (e.locale = 'Local' AND lower(trim(e.locale_name)) = lower(trim(s.city)))
+GROUP BY s.store_nbr, e.date"""
+
+
 def daily_national_holiday_flag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each sales date flagged when it carries an untransferred National calendar row."""
     dates = table(spark, base_dir, "daily_sales").select("date").distinct()
@@ -315,6 +330,54 @@ FROM clean_sales c LEFT JOIN shops s USING (store_nbr) LEFT JOIN oil_filled o US
 LEFT JOIN tx USING (date, store_nbr) LEFT JOIN nat USING (date)"""
 
 
+def prepare_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean and enrich daily sales in one run; returns what cleaning removed and the joins did not match.
+
+    The cleaned table, the enriched table and this report are written to one folder. A
+    failed check shows as ``passed`` = false and stops nothing.
+    """
+    folder = stage_dir(spark, "prepare_sales")
+    raw = table(spark, base_dir, "daily_sales")
+    cleaned = parquet_stage(clean_daily_sales(raw), f"{folder}/cleaned")
+    enriched, _ = enrich_daily_sales_table(spark, base_dir, f"{folder}/enriched")
+    order = [*SALES_ORDER, *[c for c in raw.columns if c not in SALES_KEY + SALES_ORDER]]
+    removed = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies")) \
+        .groupBy(*SALES_KEY).agg(F.sum("copies").alias("rows"), F.count("*").alias("different"),
+                                 F.max(F.struct(*order))["sales"].alias("kept_sales")) \
+        .agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows_read"),
+             F.coalesce(F.sum(F.col("rows") - F.col("different")), F.lit(0)).alias("repeats_dropped"),
+             F.coalesce(F.sum(F.col("different") - 1), F.lit(0)).alias("restatements_dropped"),
+             F.count_if(F.col("kept_sales") < 0).alias("negatives_clipped"))
+    shops = table(spark, base_dir, "shops").select("store_nbr", F.lit(True).alias("shop")).distinct()
+    traffic = table(spark, base_dir, "store_traffic").select("date", "store_nbr", F.lit(True).alias("traffic")).distinct()
+    matched = cleaned.groupBy("date", "store_nbr").agg(F.count("*").alias("rows")) \
+        .join(shops, "store_nbr", "left").join(traffic, ["date", "store_nbr"], "left") \
+        .agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows_cleaned"),
+             F.coalesce(F.sum(F.when(F.col("shop").isNull(), F.col("rows"))), F.lit(0)).alias("rows_without_shop"),
+             F.count_distinct(F.when(F.col("shop").isNull(), F.col("store_nbr"))).alias("stores_without_shop"),
+             F.coalesce(F.sum(F.when(F.col("traffic").isNull(), F.col("rows"))), F.lit(0)).alias("rows_without_traffic"))
+    report = removed.join(matched).join(enriched.agg(F.count("*").alias("rows_enriched"))).select(  # one row each
+        "rows_read", "repeats_dropped", "restatements_dropped", "negatives_clipped", "rows_cleaned", "rows_enriched",
+        "rows_without_shop", "stores_without_shop", "rows_without_traffic",
+        ((F.col("rows_enriched") == F.col("rows_cleaned")) & (F.col("rows_without_shop") == 0)).alias("passed"))
+    return parquet_stage(report, f"{folder}/report")
+
+
+PREPARE_SALES_SQL = """WITH enriched AS (""" + ENRICH_DAILY_SALES_SQL + """),
+d AS (SELECT DISTINCT * FROM daily_sales),
+k AS (SELECT *, row_number() OVER (PARTITION BY date, store_nbr, family ORDER BY ingested_at DESC, id DESC) AS rn FROM d),
+c AS (SELECT * FROM k WHERE rn = 1),
+r AS (SELECT (SELECT count(*) FROM daily_sales) AS rows_read,
+  (SELECT count(*) FROM daily_sales) - (SELECT count(*) FROM d) AS repeats_dropped,
+  (SELECT count(*) FROM k WHERE rn > 1) AS restatements_dropped,
+  (SELECT count(*) FROM c WHERE sales < 0) AS negatives_clipped,
+  (SELECT count(*) FROM c) AS rows_cleaned, (SELECT count(*) FROM enriched) AS rows_enriched,
+  (SELECT count(*) FROM c ANTI JOIN shops USING (store_nbr)) AS rows_without_shop,
+  (SELECT count(DISTINCT store_nbr) FROM c ANTI JOIN shops USING (store_nbr)) AS stores_without_shop,
+  (SELECT count(*) FROM c ANTI JOIN store_traffic USING (date, store_nbr)) AS rows_without_traffic)
+SELECT *, rows_enriched = rows_cleaned AND rows_without_shop = 0 AS passed FROM r"""
+
+
 def daily_features(clean: DataFrame) -> DataFrame:
     """Per-series daily features: date parts, row lags, trailing statistics, seasonal difference."""
     keys = ("store_nbr", "family")
