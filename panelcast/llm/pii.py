@@ -43,7 +43,8 @@ WRITTEN = re.compile(
     rf"(?P<digits>\b{NUMBER}(?:[ -]{NUMBER}){{6,}}\b)"
     r"|(?P<at>\s*[\[({<]\s*at\s*[\])}>]\s*|(?<=[a-z0-9])\s+at\s+(?=[a-z0-9-]+(?:\s+dot\s+|\s*[\[({<]\s*dot)))"
     r"|(?P<dot>\s*[\[({<]\s*dot\s*[\])}>]\s*|(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9]))", re.IGNORECASE | re.ASCII)
-HINTS = ("dot", "(at", "[at", "{at", "<at", "seven", "three", "eight", "four", "five", "nine", "zero")
+# Found in every text that WRITTEN matches, and quicker to search for.
+HINT = re.compile(r"[\[({<]\s*at|dot|" + "|".join(SPELLED), re.IGNORECASE | re.ASCII)
 
 
 def _luhn(digits: str) -> bool:
@@ -73,8 +74,7 @@ def undisguise(text: str) -> tuple[str, list[int], list[int]] | None:
     """The normalised text, and for each of its characters the start and end of its source; None if nothing changes."""
     lookalike = DISGUISED.search(text)
     plain = text.translate(LETTERS) if lookalike else text
-    lower = plain.lower()
-    written = list(WRITTEN.finditer(plain)) if any(h in lower for h in HINTS) else []
+    written = list(WRITTEN.finditer(plain)) if HINT.search(plain) else []
     if not lookalike and not written:
         return None
     out, starts, ends, at = [], [], [], 0
