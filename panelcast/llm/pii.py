@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Span = tuple[str, int, int]
+# A text, and for each of its characters the start and end of its source.
+Source = tuple[str, Sequence[int], Sequence[int]]
 
 KINDS = ("email", "ip", "card", "phone")
 PATTERNS = {
@@ -36,15 +38,21 @@ DISGUISED = re.compile("[" + "".join(map(re.escape, LOOKALIKES)) + "]")
 LETTERS = str.maketrans(LOOKALIKES)
 
 SPELLED = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6",
-           "seven": "7", "eight": "8", "nine": "9", "plus": "+"}
+           "seven": "7", "eight": "8", "nine": "9"}
 NUMBER = "(?:" + "|".join(SPELLED) + ")"
-# Seven or more spelled digits in a row; " at " only where " dot " follows it.
+# " at " only where " dot " follows it.
 WRITTEN = re.compile(
-    rf"(?P<digits>\b{NUMBER}(?:[ -]{NUMBER}){{6,}}\b)"
-    r"|(?P<at>\s*[\[({<]\s*at\s*[\])}>]\s*|(?<=[a-z0-9])\s+at\s+(?=[a-z0-9-]+(?:\s+dot\s+|\s*[\[({<]\s*dot)))"
+    r"(?P<at>\s*[\[({<]\s*at\s*[\])}>]\s*|(?<=[a-z0-9])\s+at\s+(?=[a-z0-9-]+(?:\s+dot\s+|\s*[\[({<]\s*dot)))"
     r"|(?P<dot>\s*[\[({<]\s*dot\s*[\])}>]\s*|(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9]))", re.IGNORECASE | re.ASCII)
-# Found in every text that WRITTEN matches, and quicker to search for.
-HINT = re.compile(r"[\[({<]\s*at|dot|" + "|".join(SPELLED), re.IGNORECASE | re.ASCII)
+# One of them is found in every text that WRITTEN matches; they are quicker to search for.
+HINTS = (re.compile(r"[\[({<]\s*[Aa][Tt]", re.ASCII), re.compile("[Dd][Oo][Tt]"))
+# The next three are for texts in lower case. A run has the four digits that the shortest finding,
+# an IP address, needs at least, and between them what the patterns allow there.
+RUN = re.compile(rf"(?:(?<![a-z])plus[ -]*)?(?:[0-9]|(?:(?<![a-z])|(?<=plus)){NUMBER}(?={NUMBER}|[^a-z]))"
+                 rf"(?:[ ().-]*(?:[0-9]|{NUMBER}(?={NUMBER}|[^a-z]|\Z))){{3,}}")
+WORD = re.compile(rf"(plus|{NUMBER})((?<=plus)[ -]+|[ -](?={NUMBER}))?")
+# A spelled digit or "plus" beside a digit: found in every text with a run that holds a word.
+BESIDE = (re.compile(rf"(?:plus|{'|'.join(SPELLED)})[ ().-]*(?:[0-9]|{NUMBER})"), re.compile(rf"[0-9][ ().-]*{NUMBER}"))
 
 
 def _luhn(digits: str) -> bool:
@@ -70,47 +78,62 @@ def plain_spans(text: str) -> list[Span]:
     return spans
 
 
-def undisguise(text: str) -> tuple[str, list[int], list[int]] | None:
-    """The normalised text, and for each of its characters the start and end of its source; None if nothing changes."""
+def _replace(source: Source, changes: list[tuple[int, int, str]]) -> Source:
+    """The text with parts (start, end, new) replaced by one character or none."""
+    text, starts, ends = source
+    out, first, last, at = [], [], [], 0
+    for start, end, new in changes:
+        out += [text[at:start], new]
+        first += starts[at:start]
+        last += ends[at:start]
+        if new:
+            first.append(starts[start])
+            last.append(ends[end - 1])
+        at = end
+    return "".join([*out, text[at:]]), [*first, *starts[at:]], [*last, *ends[at:]]
+
+
+def _spelled(text: str) -> list[tuple[int, int, str]]:
+    """The changes that write spelled digits as digits, wherever they may be part of a number."""
+    lower = text.replace("İ", "i").lower()  # no other letter changes its length
+    changes = []
+    if any(p.search(lower) for p in BESIDE):
+        for run in RUN.finditer(lower):
+            for m in WORD.finditer(lower, *run.span()):
+                changes.append((*m.span(1), SPELLED.get(m[1], "+")))
+                if m[2]:
+                    changes.append((*m.span(2), ""))
+    return changes
+
+
+def undisguise(text: str) -> Iterator[Source]:
+    """The text without look-alikes and written-out signs, then also without spelled digits; only what differs."""
     lookalike = DISGUISED.search(text)
     plain = text.translate(LETTERS) if lookalike else text
-    written = list(WRITTEN.finditer(plain)) if HINT.search(plain) else []
-    if not lookalike and not written:
-        return None
-    out, starts, ends, at = [], [], [], 0
-    for m in [*written, None]:
-        upto = m.start() if m else len(plain)
-        out.append(plain[at:upto])
-        starts += range(at, upto)
-        ends += range(at + 1, upto + 1)
-        if not m:
-            break
-        if m.lastgroup == "digits":
-            for word in re.finditer(NUMBER, m[0], re.IGNORECASE):
-                out.append(SPELLED[word[0].lower()])
-                starts.append(m.start() + word.start())
-                ends.append(m.start() + word.end())
-        else:
-            out.append("@" if m.lastgroup == "at" else ".")
-            starts.append(m.start())
-            ends.append(m.end())
-        at = m.end()
-    return "".join(out), starts, ends
+    source = plain, range(len(text)), range(1, len(text) + 1)
+    written = [(*m.span(), "@" if m.lastgroup == "at" else ".") for m in WRITTEN.finditer(plain)] \
+        if any(p.search(plain) for p in HINTS) else []
+    if written:
+        source = _replace(source, written)
+    if lookalike or written:
+        yield source
+    spelled = _spelled(source[0])
+    if spelled:
+        yield _replace(source, spelled)
 
 
 def find_spans(text: str | None) -> tuple[list[Span], list[Span]]:
     """(plain, all): spans (kind, start, end) in code points of the source, by kind and then start.
 
-    Plain spans always stay; a disguised one is added unless a plain one covers it.
+    Plain spans always stay; a disguised one is added unless a plain one, or a longer
+    disguised one of its kind, covers it. Number words right beside a number count as part
+    of it, so that no digit of a partly spelled number is left.
     """
     plain = plain_spans(text or "")
-    normal = undisguise(text) if text else None
-    if normal is None:
-        return plain, plain
-    clean, starts, ends = normal
-    found = [(kind, starts[s], ends[e - 1]) for kind, s, e in plain_spans(clean)]
+    found = {(kind, starts[s], ends[e - 1]) for clean, starts, ends in undisguise(text or "") for kind, s, e in plain_spans(clean)}
     more = [x for x in found if not any(s <= x[1] and x[2] <= e for _, s, e in plain)]
-    return plain, sorted(plain + more, key=lambda x: (KINDS.index(x[0]), *x[1:]))
+    more = [x for x in more if not any(k == x[0] and s <= x[1] and x[2] <= e and (s, e) != x[1:] for k, s, e in more)]
+    return plain, sorted(plain + more, key=lambda x: (KINDS.index(x[0]), *x[1:])) if more else plain
 
 
 def written_out(spans: list[Span]) -> str:
