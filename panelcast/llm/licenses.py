@@ -1,18 +1,20 @@
 """Find licence notices in texts with a trained paragraph classifier.
 
 A sparse logistic regression over word n-grams names the licence family of a paragraph.
-Its n-grams all hold a word that licence notices use, so any other paragraph has no
-features at all and can be passed over without being scored. A family counts as confirmed
-only if its probability is above a threshold calibrated on held-out notices and the
-paragraph shares enough n-grams with one of the family's own templates.
+Every paragraph is scored. N-grams of nothing but everyday words such as "of the" carry no
+weight, so a notice counts as much in a long paragraph as on a line of its own. A family
+counts as confirmed only if its probability is above a threshold calibrated on notices
+whose wording the fit did not see, and the paragraph shares enough n-grams with one of the
+family's own templates.
 """
 
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,22 +22,29 @@ from pyspark.sql import functions as F
 from panelcast.sources.staging import parquet_stage, stage_dir
 
 UNKNOWN = "unknown"
-# Usual notices of each licence family.
+# Usual notices of each licence family, in full and by short name.
 TEMPLATES: dict[str, tuple[str, ...]] = {
     "mit": ("Released under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-            "This project is licensed under the terms of the MIT license."),
+            "This project is licensed under the terms of the MIT license.",
+            "SPDX-License-Identifier: MIT", "MIT-licensed", "License: MIT", "MIT License"),
     "apache": ("Licensed under the Apache License, Version 2.0.",
                "You may not use this file except in compliance with the Apache License, Version 2.0.",
-               "Released under the Apache 2.0 license."),
+               "Released under the Apache 2.0 license.",
+               "SPDX-License-Identifier: Apache-2.0", "Apache-2.0", "Apache-licensed", "License: Apache 2.0"),
     "gpl": ("This work is licensed under the GNU General Public License, version 3.",
             "You can redistribute it and/or modify it under the terms of the GNU General Public License.",
-            "Released under the GPL license, version 2 or later."),
+            "Released under the GPL license, version 2 or later.",
+            "SPDX-License-Identifier: GPL-3.0-or-later", "SPDX-License-Identifier: GPL-2.0-only", "GPL-3.0", "GPL-2.0",
+            "GPLv3", "GPLv2", "GNU GPL", "GPL-licensed"),
     "bsd": ("Redistribution and use in source and binary forms, with or without modification, are permitted",
             "Licensed under the 3-clause BSD License.",
-            "Use of this source code is governed by a BSD-style license."),
+            "Use of this source code is governed by a BSD-style license.",
+            "SPDX-License-Identifier: BSD-3-Clause", "BSD-3-Clause", "BSD-2-Clause", "BSD-licensed", "BSD License"),
     "creative_commons": ("Licensed under CC BY 4.0.", "Licensed under CC BY-NC 4.0.", "Licensed under CC BY-SA 4.0.",
-                         "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+                         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+                         "Creative Commons Attribution 4.0 International", "SPDX-License-Identifier: CC-BY-4.0",
+                         "SPDX-License-Identifier: CC0-1.0", "CC0", "CC BY", "CC BY-SA", "Creative Commons"),
     "proprietary": ("All rights reserved.", "Copyright 2020 the authors. All rights reserved.",
                     "No part of this publication may be reproduced without prior written permission."),
 }
@@ -44,51 +53,51 @@ OTHERS = ("She got her driving license last week.", "The store was granted a liq
           "The public library reserved all the rooms.", "Version 2.0 of the program was released under pressure.",
           "He asked for permission to use the work.", "The copyright trial was a public affair.",
           "The warranty covers all parts.", "They were permitted to copy the source of the story.",
-          "The general public reserved its rights to free speech.", "A fishing license is valid in all forms.")
-# Words of which every feature holds one.
-ANCHORS = ("license", "licensed", "licence", "copyright", "rights", "permission", "redistribution", "redistribute", "gpl",
-           "bsd", "bsd-style", "apache", "permitted", "reproduced", "warranty")
+          "The general public reserved its rights to free speech.", "A fishing license is valid in all forms.",
+          "The Apache helicopter landed.", "She studied at MIT for a year.", "Er kam mit dem Zug.")
+# Words of a notice of whatever licence.
+NOTICE_WORDS = ("license", "licensed", "licence", "copyright", "rights", "permission", "redistribution", "redistribute", "gpl",
+                "bsd", "apache", "permitted", "reproduced", "warranty", "spdx")
+# Single words that name a family on their own.
+NAMES = ("gpl", "gplv2", "gplv3", "cc0")
+TOKEN = r"[0-9]+(?:\.[0-9]+)+|[a-z0-9]+"
 LENGTHS = (1, 2, 3)
 SHARED = 0.5  # of a template's n-grams, at least, in a confirmed paragraph
+FOLDS = 3
 
 
 def _words(text: str) -> list[str]:
-    return re.findall(r"[a-z0-9][a-z0-9.-]*[a-z0-9]|[a-z0-9]", text.lower())
+    return re.findall(TOKEN, text.lower())
 
 
-def _grams(words: list[str]) -> set[str]:
-    """Word n-grams that hold an anchor."""
+def _grams(text: str, everyday: set[str]) -> set[str]:
+    """Word n-grams that hold more than everyday words."""
+    words = _words(text)
     grams = {tuple(words[i:i + n]) for n in LENGTHS for i in range(len(words) - n + 1)}
-    return {" ".join(g) for g in grams if set(g) & set(ANCHORS)}
+    return {" ".join(g) for g in grams if set(g) - everyday}
 
 
 def gram_column(paragraph: Column) -> Column:
-    """The same n-grams of a text column, in DataFrame functions."""
-    words = F.regexp_extract_all(F.lower(paragraph), F.lit(r"[a-z0-9][a-z0-9.-]*[a-z0-9]|[a-z0-9]"), F.lit(0))
-    anchors = F.array(*map(F.lit, ANCHORS))
-
-    def runs(words: Column, n: int) -> Column:
-        found = F.transform(F.sequence(F.lit(1), F.size(words) - (n - 1)), lambda i: F.slice(words, i, n))
-        return F.when(F.size(words) >= n, found).otherwise(F.array().cast("array<array<string>>"))
+    """All word n-grams of a text column; the last ones may repeat."""
+    def runs(words: Column, n: int) -> Column:  # the end has shorter ones
+        return F.transform(words, lambda w, i: F.concat_ws(" ", w, *[F.get(words, i + k) for k in range(1, n)]))
 
     def of(words: Column) -> Column:
-        some = F.concat(*[runs(words, n) for n in LENGTHS])
-        return F.array_distinct(F.transform(F.filter(some, lambda g: F.arrays_overlap(g, anchors)), lambda g: F.array_join(g, " ")))
+        return F.concat(*[runs(words, n) for n in LENGTHS])
 
+    words = F.regexp_extract_all(F.lower(paragraph), F.lit(TOKEN), F.lit(0))
     return F.element_at(F.transform(F.array(words), of), 1)  # bound once, so that words are split once
 
 
 def _examples() -> list[tuple[str, str, int]]:
-    """(paragraph, family, fold): notices and parts of them, alone and with other words around."""
-    rows = []
+    """(paragraph, family, fold): notices alone and in other text, and single words. A template is in one fold only."""
+    single = sorted({w for texts in TEMPLATES.values() for t in texts for w in _words(t)} - set(NAMES))
+    prose = " so ".join(single)  # a long text in which all words of the notices occur, but none of their phrases
+    rows = [(prose, UNKNOWN, k) for k in range(FOLDS)] + [(f"the {w} of the", UNKNOWN, i % FOLDS) for i, w in enumerate(single)]
     for family, texts in [*TEMPLATES.items(), (UNKNOWN, OTHERS)]:
-        for text in texts:
-            words = text.split()
-            for i, around in enumerate(("", "The authors say:", "See below.", "Note that", "Dear reader,")):
-                rows.append((f"{around} {text}", family, i % 5))
-                rows.append((f"{' '.join(words[i // 2:])} {around}", family, (i + 1) % 5))
-            if family != UNKNOWN:  # single words of a notice name no family
-                rows += [(f"the {w} of the", UNKNOWN, i % 5) for i, w in enumerate(words) if w.lower() in ANCHORS[:8]]
+        for i, text in enumerate(texts):
+            rows += [(p, family, i % FOLDS) for p in (text, f"Distributed under {text}" if family != UNKNOWN else text,
+                                                      f"{prose} so {text} So {prose}")]
     return rows
 
 
@@ -96,46 +105,45 @@ class LicenceClassifier:
     """The fitted regression, its vocabulary and the probability from which a family is believed."""
 
     def __init__(self, spark: SparkSession):
+        everyday = {w for language in ("english", "german") for w in StopWordsRemover.loadDefaultStopWords(language)}
         rows = F.explode(F.array(*[F.struct(F.lit(t).alias("paragraph"), F.lit(f).alias("family"), F.lit(k).alias("fold"))
                                    for t, f, k in _examples()]))
         notices = parquet_stage(spark.range(0, 1, 1, 1).select(rows.alias("r")).select("r.*"), stage_dir(spark, "notices"))
         self.families = [UNKNOWN, *TEMPLATES]
-        vocabulary = sorted(set().union(*(_grams(_words(t)) for texts in (*TEMPLATES.values(), OTHERS) for t in texts)))
-        self.vectors = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features")
+        self.grams = {family: [sorted(_grams(t, everyday)) for t in texts] for family, texts in TEMPLATES.items()}
+        vocabulary = sorted({g for texts in self.grams.values() for t in texts for g in t}.union(*(_grams(t, everyday) for t in OTHERS)))
+        self.vectors = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features").setBinary(True)
         number = F.array_position(F.array(*map(F.lit, self.families)), F.col("family")) - 1
         examples = self.vectors.transform(notices.select(
             number.cast("double").alias("label"), "fold", gram_column(F.col("paragraph")).alias("grams"))) \
             .select("label", "fold", "features").cache()
-        self.model: LogisticRegressionModel = LogisticRegression(
-            regParam=0.002, elasticNetParam=0.1, maxIter=20, family="multinomial").fit(examples.where("fold > 0"))
-        # Believe what at least 95 of 100 rightly named held-out notices reach.
-        self.least = self.model.transform(examples.where("fold = 0")) \
+        fit = LogisticRegression(regParam=0.002, elasticNetParam=0.1, maxIter=20, family="multinomial").fit
+        # Believe what at least 95 of 100 rightly named notices reach when their template is left out of the fit.
+        left_out = [fit(examples.where(F.col("fold") != k)).transform(examples.where(F.col("fold") == k)) for k in range(FOLDS)]
+        self.least = reduce(DataFrame.unionByName, left_out) \
             .where((F.col("prediction") == F.col("label")) & (F.col("label") > 0)) \
             .agg(F.percentile(F.array_max(vector_to_array("probability")), F.lit(0.05))).first()[0] or 1.0
+        self.model: LogisticRegressionModel = fit(examples)
         examples.unpersist()
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:
-    """One row per paragraph of ``docs(doc_id, text)`` that uses a licence notice's words.
+    """One row per paragraph of ``docs(doc_id, text)`` that looks like a licence notice or uses a notice's words.
 
     Columns: doc_id, paragraph (its line, from 0), family (``unknown`` unless confirmed),
     likely_family, probability, shared (the largest share of a template's n-grams found) and
     text. Documents without such a paragraph, with a null or an empty text, give no rows.
     """
     classifier = LicenceClassifier(docs.sparkSession)
-    anchored = F.lit(r"(?i)\b(?:" + "|".join(map(re.escape, ANCHORS)) + r")\b")
-    paragraphs = docs.select("doc_id", "text").where(F.rlike("text", anchored)) \
-        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text")).where(F.rlike("text", anchored)) \
-        .withColumn("grams", gram_column(F.col("text"))).where(F.size("grams") > 0)
-    scored = classifier.model.transform(classifier.vectors.transform(paragraphs))
+    paragraphs = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text")) \
+        .withColumn("grams", gram_column(F.col("text")))
+    scored = classifier.model.transform(classifier.vectors.transform(paragraphs)) \
+        .where((F.col("prediction") > 0) | F.arrays_overlap("grams", F.array(*map(F.lit, NOTICE_WORDS))))
     likely = F.element_at(F.array(*map(F.lit, classifier.families)), (F.col("prediction") + 1).cast("int"))
 
     def share(family: str) -> Column:
-        parts = []
-        for text in TEMPLATES[family]:
-            grams = sorted(_grams(_words(text)))
-            parts.append(F.size(F.array_intersect("grams", F.array(*map(F.lit, grams)))) / F.lit(len(grams)))
-        return F.greatest(*parts)
+        return F.greatest(*[F.size(F.array_intersect("grams", F.array(*map(F.lit, grams)))) / F.lit(len(grams))
+                            for grams in classifier.grams[family]])
 
     shared = F.lit(0.0)
     for family in TEMPLATES:
