@@ -57,18 +57,22 @@ def page_key(url: Column) -> Column:
                     .otherwise(F.lit("")))
 
 
-def declared_target(url: Column, html: Column) -> Column:
-    """The absolute URL that a page names as canonical, or else redirects to; null if none."""
-    tag = F.regexp_extract(html, r"(?i)(<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>)", 1)
-    href = F.regexp_extract(tag, r"(?i)\bhref" + ATTRIBUTE, 1)
-    refresh = F.regexp_extract(html, r"(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*\burl" + ATTRIBUTE, 1)
-    link = F.when(href != "", href).when(refresh != "", refresh)
+def absolute_url(url: Column, link: Column) -> Column:
+    """A link of the page at ``url`` with scheme and host; null if the link is."""
     return F.when(link.contains("://"), link) \
         .when(link.startswith("//"), F.concat(F.lit("http:"), link)) \
         .when(link.startswith("/"), F.concat(F.lit("http://"), url_host(url), link)) \
         .when(link.isNotNull(), F.concat(F.lit("http://"), url_host(url), F.regexp_replace(url_path(url), "[^/]*$", ""), link))
 
 
+def declared_targets(url: Column, html: Column) -> Column:
+    """The absolute URLs that a page names as canonical and redirects to; null for each that is missing."""
+    tag = F.regexp_extract(html, r"(?i)(<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>)", 1)
+    href = F.regexp_extract(tag, r"(?i)\bhref" + ATTRIBUTE, 1)
+    refresh = F.regexp_extract(html, r"(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*\burl" + ATTRIBUTE, 1)
+    return F.array(*[absolute_url(url, F.when(link != "", link)) for link in (href, refresh)])
+
+
 def filter_urls(pages: DataFrame, rules: dict[str, str] = RULES, redirects: DataFrame | None = None) -> DataFrame:
     """One row per row of ``pages(page_id, url, html)``: page_id, host, path, rule, verdict.
 
@@ -80,10 +84,10 @@ def filter_urls(pages: DataFrame, rules: dict[str, str] = RULES, redirects: Data
     spark = pages.sparkSession
     url = F.col("url")
     judged = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"), page_key(url).alias("key"),
-                          page_key(declared_target(url, F.col("html"))).alias("target"))
+                          F.transform(declared_targets(url, F.col("html")), page_key).alias("targets"))
     judged = parquet_stage(judged.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules)),
                            stage_dir(spark, "judged-pages"))
-    links = judged.where((F.col("host") != "") & (F.col("target") != "")).select(F.col("key").alias("a"), F.col("target").alias("b"))
+    links = judged.where(F.col("host") != "").select(F.col("key").alias("a"), F.explode("targets").alias("b")).where(F.col("b") != "")
     if redirects is not None:
         links = links.unionByName(redirects.select(page_key(F.col("source_url")).alias("a"), page_key(F.col("target_url")).alias("b"))
                                   .where((F.col("a") != "") & (F.col("b") != "")))
