@@ -292,16 +292,23 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, all columns unchanged.
 
-    Of rows that repeat a doc_id one stays; rows with a null doc_id all stay.
+    Rows that share a doc_id but not the text count as documents of their own; of those that
+    share both one stays. Rows with a null doc_id all stay.
     """
-    dropped = near_duplicates(docs, width, percent).where(~F.col("kept")).select("doc_id").distinct()
-    kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    spark = docs.sparkSession
     repeated = parquet_stage(docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.count("*").alias("n"))
-                             .where("n > 1").select("doc_id"), stage_dir(docs.sparkSession, "repeated-ids"))
+                             .where("n > 1").select("doc_id"), stage_dir(spark, "repeated-ids"))
     if repeated.isEmpty():
-        return kept
-    again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(again).select(*docs.columns)
+        dropped = near_duplicates(docs, width, percent).where(~F.col("kept")).select("doc_id")
+        return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    # Numbers in the order of doc_id stand in for it, so that the smallest doc_id of a group stays here too.
+    rows = parquet_stage(docs.orderBy("doc_id", "text").withColumn(
+        "row_number", F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id())), stage_dir(spark, "numbered-rows"))
+    dropped = near_duplicates(rows.select(F.col("row_number").alias("doc_id"), "text"), width, percent) \
+        .where(~F.col("kept")).select(F.col("doc_id").alias("row_number"))
+    kept = rows.join(dropped, "row_number", "left_anti").select(*docs.columns)
+    return kept.where(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id", "text"]) \
+        .unionByName(kept.where(F.col("doc_id").isNull()))
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

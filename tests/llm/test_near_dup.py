@@ -84,6 +84,13 @@ def test_one_of_each_group_stays_with_its_columns(spark):
     assert near_dup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_of_one_id_with_other_texts_stay(spark):
+    rows = [(1, "a b c d e f"), (2, "a b c d e f"), (2, "g h i j k l"), (3, "m n o p q r"), (3, "s t u v w x"), (3, "y"), (3, "z"), (4, "z")]
+    docs = spark.createDataFrame([(i, t, "s", "x") for i, t in reversed(rows)], SCHEMA)
+    kept = near_dup.drop_near_duplicates(docs)
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [rows[0], *rows[2:7]]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 150)] + [(7, 7), (None, 3)]
     found = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
