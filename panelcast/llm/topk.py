@@ -150,7 +150,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     query's own vec_id is no candidate. Vectors that are null or hold null or non-finite
     components take no part, nor do vectors of another length than the query's. Columns:
     query_id, rank (from 1), vec_id and score; fewer than k rows where there are fewer
-    candidates. Rows that repeat a vec_id count as often as they occur.
+    candidates. Rows of ``vectors`` that repeat a vec_id count as often as they occur; equal
+    rows of ``queries`` are one query.
     """
     spark = vectors.sparkSession
     usable = F.col("vec_id").isNotNull() & F.forall(
@@ -158,7 +159,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     sound = [df.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where(usable)
              for df in (vectors, queries)]
     trees = parquet_stage(_blocks(sound[0], TREE, build_tree), stage_dir(spark, "vector-trees"))
-    blocks = parquet_stage(_blocks(sound[1], QUERIES, lambda ids, rows: (ids, rows)), stage_dir(spark, "query-blocks"))
+    blocks = parquet_stage(_blocks(sound[1].distinct(), QUERIES, lambda ids, rows: (ids, rows)), stage_dir(spark, "query-blocks"))
     # Blocks meet blocks: a task gets a tree and a block of queries at a time.
     met = trees.crossJoin(blocks.select(F.col("dims").alias("query_dims"), F.col("block").alias("queries")))
 

@@ -27,6 +27,13 @@ def test_top_k_equals_a_full_scan(spark):
     assert topk.top_k(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_a_repeated_query_gets_each_neighbour_once(spark):
+    table = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(1, 9)], "vec_id long, embedding array<double>")
+    query = table.where("vec_id = 1")
+    got = topk.top_k(table, query.unionByName(query), 5).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [8, 7, 6, 5, 4]
+
+
 def test_mix_meets_its_targets_again_and_again(spark):
     rng = random.Random(6)
     rows = [(i, "w " * int(rng.paretovariate(1.2) * 20), rng.choice(["a", "b", "B", "", None, "z"])) for i in range(1500)]
