@@ -64,7 +64,7 @@ def _valid(kind: str, found: str) -> bool:
     if kind == "email":
         return True
     if kind == "ip":
-        return all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in found.split("."))
+        return all(len(part) < 4 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in found.split(".")))
     digits = "".join(DIGIT.findall(found))
     return 8 <= len(digits) <= 15 if kind == "phone" else 16 <= len(digits) <= 19 and _luhn(digits)
 
