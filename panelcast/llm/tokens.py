@@ -46,19 +46,22 @@ class _Words(dict):
 class TextEncoder:
     """Encodes texts with the byte-level BPE vocabulary of a ``tokenizers`` JSON file.
 
-    Strings of special tokens inside a text are ordinary text.
+    Strings of special tokens inside a text become those tokens, as that library does by default.
     """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        special = {t["content"] for t in spec["added_tokens"]}
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         byte_of = _byte_of_letter()
         ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items()
                  if token not in special}
         self.core = tiktoken.Encoding("corpus", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
-        self.widths = np.zeros(max(ranks.values()) + 1, np.int64)  # bytes of each token
-        self.widths[list(ranks.values())] = [len(token) for token in ranks]
+        self.special = {text: struct.pack("<I", i) for text, i in special.items()}
+        self.apart = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
+        bytes_of = ranks | {text.encode(): i for text, i in special.items()}
+        self.widths = np.zeros(max(bytes_of.values()) + 1, np.int64)  # bytes of each token
+        self.widths[list(bytes_of.values())] = [len(token) for token in bytes_of]
         self.words = _Words(self._whole)
 
     def _whole(self, text: str) -> bytes:
@@ -67,6 +70,13 @@ class TextEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """Token ids of the text as little-endian unsigned 32-bit integers; none for null."""
+        if not text:
+            return b""
+        if self.special and any(s in text for s in self.special):
+            return b"".join(self.special.get(part) or self._plain(part) for part in self.apart.split(text))
+        return self._plain(text)
+
+    def _plain(self, text: str) -> bytes:
         if not text:
             return b""
         if ENTANGLED.search(text):
