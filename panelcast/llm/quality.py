@@ -144,7 +144,8 @@ def labelled_features(docs: DataFrame, labels: DataFrame, most: int = LABELLED)
     chosen = labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull()) \
         .select("doc_id", F.col("quality").cast("double").alias("_quality")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    joined = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "text", "_quality")
+    # At most ``most`` ids go to the texts, so no text is shuffled.
+    joined = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "_quality")
     rows = _with_statistics(joined, "doc_id long, y double, x array<double>", lambda batch, _, x: pa.RecordBatch.from_arrays(
         [batch.column(0).cast(pa.int64()), batch.column(2), pa.array(list(x), pa.list_(pa.float64()))],
         names=["doc_id", "y", "x"])).orderBy("doc_id", "x", "y").limit(most).toPandas()
@@ -152,9 +153,9 @@ def labelled_features(docs: DataFrame, labels: DataFrame, most: int = LABELLED)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> Trees:
-    """Trees fitted on the labelled documents; with no labels every document scores 0.5."""
-    return fit_trees(*labelled_features(docs, labels, most), list(FEATURES.values())) \
-        if not labels.isEmpty() else Trees(*(np.zeros((0, 1)) for _ in range(3)), 0)
+    """Trees fitted on the labelled documents; if there are none, every document scores 0.5."""
+    x, y = labelled_features(docs, labels, most)
+    return fit_trees(x, y, list(FEATURES.values())) if len(y) else Trees(*(np.zeros((0, 1)) for _ in range(3)), 0)
 
 
 def _verdict(stats: np.ndarray, x: np.ndarray, trees: Trees, lowest: float) -> tuple[np.ndarray, np.ndarray]:
@@ -163,7 +164,10 @@ def _verdict(stats: np.ndarray, x: np.ndarray, trees: Trees, lowest: float) -> t
 
 
 def judge_quality(docs: DataFrame, trees: Trees, lowest: float = LOWEST) -> DataFrame:
-    """One row per row of ``docs(doc_id, text)``: doc_id, STATISTICS, base_failed and kept."""
+    """One row per row of ``docs(doc_id, text)``: doc_id, STATISTICS, base_failed and kept.
+
+    A null text has no words and fails. Repeated rows are judged alike; an empty table gives no rows.
+    """
     names = ["doc_id", *STATISTICS, "base_failed", "kept"]
 
     def columns(batch, stats, x):
