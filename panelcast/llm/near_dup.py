@@ -302,11 +302,12 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
         dropped = near_duplicates(docs, width, percent).where(~F.col("kept")).select("doc_id")
         return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
     # Numbers in the order of doc_id stand in for it, so that the smallest doc_id of a group stays here too.
-    rows = parquet_stage(docs.orderBy("doc_id", "text").withColumn(
-        "row_number", F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id())), stage_dir(spark, "numbered-rows"))
-    dropped = near_duplicates(rows.select(F.col("row_number").alias("doc_id"), "text"), width, percent) \
-        .where(~F.col("kept")).select(F.col("doc_id").alias("row_number"))
-    kept = rows.join(dropped, "row_number", "left_anti").select(*docs.columns)
+    rows = parquet_stage(docs.orderBy("doc_id", "text").select(
+        F.struct("*").alias("row"), F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id()).alias("number")),
+        stage_dir(spark, "numbered-rows"))
+    dropped = near_duplicates(rows.select(F.col("number").alias("doc_id"), "row.text"), width, percent) \
+        .where(~F.col("kept")).select(F.col("doc_id").alias("number"))
+    kept = rows.join(dropped, "number", "left_anti").select("row.*")
     return kept.where(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id", "text"]) \
         .unionByName(kept.where(F.col("doc_id").isNull()))
 
