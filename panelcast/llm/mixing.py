@@ -11,11 +11,13 @@ that brings the source nearest to its target.
 
 from __future__ import annotations
 
+import struct
 from functools import reduce
 from itertools import product
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +59,12 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, most: int = MOST_REPEATS)
     return table.select("source", "source_size", "docs", target.alias("target"))
 
 
-def _flight(p: np.ndarray, size: np.ndarray) -> np.ndarray:
+def _draw(*keys: int) -> float:
+    """A number from 0 to 1 that depends on the keys of some documents only."""
+    return xxhash.xxh3_64_intdigest(struct.pack(f"<{len(keys)}q", *keys)) / 2 ** 64
+
+
+def _flight(p: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
     """Move probabilities, three documents at a time, until at most LANDING are undecided.
 
     Three documents leave one direction in which both sums, of probabilities and of sizes
@@ -75,9 +82,8 @@ def _flight(p: np.ndarray, size: np.ndarray) -> np.ndarray:
             way = (1.0, -1.0, 0.0)
         up = min((1 - p[x] if w > 0 else p[x]) / abs(w) for x, w in zip(held, way) if w)
         down = min((p[x] if w > 0 else 1 - p[x]) / abs(w) for x, w in zip(held, way) if w)
-        # Expected moves cancel out: go up with probability down / (up + down), by a fixed draw.
-        draw = ((i * 2654435761 + j * 40503 + k) % 1_000_003) / 1_000_003
-        step = up if draw * (up + down) < down else -down
+        # Expected moves cancel out: go up with probability down / (up + down).
+        step = up if _draw(key[i], key[j], key[k]) * (up + down) < down else -down
         for x, w in zip(held, way):
             p[x] = min(1.0, max(0.0, p[x] + step * w))
         held = [x for x in held if DECIDED < p[x] < 1 - DECIDED]
@@ -113,7 +119,7 @@ def _decide(units: DataFrame, group, last: bool, most: int) -> DataFrame:
     def fly(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["size", "key"], ascending=[False, True], ignore_index=True)
         size = pdf["size"].to_numpy(float)
-        p = _flight(pdf["p"].to_numpy(float), size)
+        p = _flight(pdf["p"].to_numpy(float), size, pdf["key"].to_numpy())
         if last or pdf["groups"].iloc[0] == 1:
             p = _land(p, size, pdf["whole"].to_numpy(float), most)
         return pdf.assign(p=p)
@@ -157,8 +163,8 @@ def take_mix(docs: DataFrame, weights=WEIGHTS, most: int = MOST_REPEATS) -> Data
     mix = mix_sources(docs, weights, most).where(F.col("repeats") > 0) \
         .select(F.xxhash64("doc_id", "source", "size").alias("_key"), "repeats").distinct()
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    return docs.withColumn("_key", F.xxhash64("doc_id", "source", size)).join(mix, "_key") \
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "source", size).alias("_key")).join(mix, "_key")
+    return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
