@@ -16,6 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.sources.staging import parquet_stage, stage_dir
+
 
 class Rule(NamedTuple):
     kind: str
@@ -39,6 +41,7 @@ MORE = (
 )
 RULES = BASE + MORE
 GAP = "\0"  # stands for text that the expression does not fix
+PART = 128  # matches of a text whose places are added up at a time
 MOST = 32   # alternatives of a query; beyond, a part counts as not fixed
 
 
@@ -100,18 +103,27 @@ def _spans(found: Column, text: Column, rule: Rule, rank: int) -> Column:
     value = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)) if rule.group else match
     sizes = F.zip_with(match, value, lambda m, v: F.struct(F.length(m).alias("width"), F.length(v).alias("size")))
     steps = F.zip_with(sizes, F.split(text, rule.pattern, -1), lambda s, between: F.struct(
-        F.length(between).alias("gap"), s["width"].alias("width"), s["size"].alias("size")))
+        F.length(between).alias("gap"), F.coalesce(s["width"], F.lit(0)).alias("width"), s["size"].alias("size")))
+    # Appending copies an array, so the matches are added up in parts: first the parts' own starts, then their spans.
+    parts = F.transform(F.sequence(F.lit(1), F.size(steps), F.lit(PART)), lambda i: F.slice(steps, i, PART))
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
 
+    def add_part(done: Column, part: Column) -> Column:
+        size = F.aggregate(part, F.lit(0), lambda at, step: at + step["gap"] + step["width"])
+        return F.struct((done["at"] + size).alias("at"), F.concat(done["starts"], F.array(done["at"])).alias("starts"))
+
     def add(done: Column, step: Column) -> Column:
         start = done["at"] + step["gap"]
-        end = start + F.coalesce(step["width"], F.lit(0))
+        end = start + step["width"]
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
         return F.struct(end.alias("at"), F.when(step["size"] >= rule.least, F.concat(done["spans"], F.array(span)))
                         .otherwise(done["spans"]).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(found, F.aggregate(steps, start, add, lambda done: done["spans"])).otherwise(none)
+    starts = F.aggregate(parts, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts")),
+                         add_part, lambda done: done["starts"])
+    spans = F.zip_with(parts, starts, lambda part, at: F.aggregate(
+        part, F.struct(at.alias("at"), none.alias("spans")), add, lambda done: done["spans"]))
+    return F.when(found, F.flatten(spans)).otherwise(none)
 
 
 def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -124,6 +136,8 @@ def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     trigrams = sorted({t for query in queries.values() for s in query for t in s})
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     chosen = candidates(trigram_index(texts, trigrams), queries).withColumnRenamed("doc_id", "_id")
+    # Written first, so that Spark knows its size and can bring a short list to the texts instead of shuffling them.
+    chosen = parquet_stage(chosen, stage_dir(docs.sparkSession, "secret-candidates"))
     searched = texts.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     text = F.col("text")
     hit = lambda r: (F.array_contains("kinds", r.kind) if queries[r.kind] else F.lit(True)) & F.rlike(text, F.lit(r.pattern))

@@ -91,3 +91,11 @@ def test_repeated_rows_are_answered_each_time(spark):
     assert [r.n_email for r in pii.find_personal_data(docs).collect()] == [1, 1, 1]
     pages = spark.createDataFrame([(1, "http://net/es/x", None)] * 2, "page_id long, url string, html string")
     assert [r.verdict for r in urls.filter_urls(pages).collect()] == ["block", "block"]
+
+
+def test_many_secrets_in_one_text(spark):
+    # Made-up keys.
+    texts = [" é ".join(f"{i:020x}" for i in range(n)) for n in (1, 127, 128, 129, 5000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in secret_scan.scan_secrets(docs).collect():
+        assert [(s.start, s.end) for s in r.spans] == [(23 * i, 23 * i + 20) for i in range(len(texts[r.doc_id]) // 23 + 1)]
