@@ -422,6 +422,20 @@ def safe_name(value: str) -> str:
     return re.sub(r"[^0-9A-Za-z]+", "_", value).strip("_")
 
 
+def history_features(weekly: DataFrame, keys=("store_nbr", "family")) -> DataFrame:
+    """The features that a series' earlier weeks give: lags, last week's promotions, trailing statistics."""
+    return weekly.select("*", *windows.lag_columns("sales_weekly", LAGS, keys),
+                         F.lag("onpromotion_weekly", 1).over(windows.series_window(keys, "date")).alias("onpromotion_lag1"),
+                         *windows.rolling_columns("sales_weekly", ROLLING_WINDOWS, keys))
+
+
+def context_features(panel: DataFrame, holidays: DataFrame, shops: DataFrame) -> DataFrame:
+    """The features that the calendar, the store and the family's name give; nothing here is fitted."""
+    feats = enrich.add_holiday_features(panel.select("*", *calendar_columns()), holidays)
+    return enrich.add_store_features(feats, shops) \
+        .withColumn("family_volume_tier", F.col("family").isin(*VOLUME_TIER_FAMILIES).cast("int"))
+
+
 def build_model_features(weekly: DataFrame, holidays: DataFrame, shops: DataFrame, cutoff: str = CUTOFF,
                          carry_history: bool = True, one_hot: bool = True) -> DataFrame:
     """The weekly feature table of the global models, with a ``split`` column.
@@ -435,26 +449,19 @@ def build_model_features(weekly: DataFrame, holidays: DataFrame, shops: DataFram
     """
     c = F.lit(cutoff).cast("date")
     panel = weekly.withColumn("split", F.when(F.col("date") < c, "train").otherwise("test"))
-    keys = ("store_nbr", "family") if carry_history else ("store_nbr", "family", "split")
-    w = windows.series_window(keys, "date")
-    lagged = panel.select("*", *windows.lag_columns("sales_weekly", LAGS, keys),
-                          F.lag("onpromotion_weekly", 1).over(w).alias("onpromotion_lag1"),
-                          *windows.rolling_columns("sales_weekly", ROLLING_WINDOWS, keys))
+    lagged = history_features(panel, ("store_nbr", "family") if carry_history else ("store_nbr", "family", "split"))
     train = lagged.where(F.col("split") == "train")
     cap = encoders.winsor_cap(train, "onpromotion_lag1", 0.99)
     lagged = lagged.withColumn("onpromotion_lag1", F.when(F.col("onpromotion_lag1") > cap, cap)
                                .otherwise(F.col("onpromotion_lag1").cast("double")))
-    feats = lagged.select("*", *calendar_columns())
-    feats = enrich.add_holiday_features(feats, holidays)
-    feats = enrich.add_store_features(feats, shops)
+    feats = context_features(lagged, holidays, shops)
     if one_hot:
         vocab = [r[0] for r in weekly.where(F.col("date") < c).select("family").distinct().collect()]
         names = {v: safe_name(v) for v in sorted(vocab)}
         if len(set(names.values())) != len(names):
             raise ValueError("family names collide after sanitising")
         feats = feats.select("*", *[(F.col("family") == v).cast("int").alias(f"family_{n}") for v, n in names.items()])
-    feats = enrich.add_group_median(feats, weekly.where(F.col("date") < c), "family", "sales_weekly")
-    return feats.withColumn("family_volume_tier", F.col("family").isin(*VOLUME_TIER_FAMILIES).cast("int"))
+    return enrich.add_group_median(feats, weekly.where(F.col("date") < c), "family", "sales_weekly")
 
 
 def model_feature_tables(spark: SparkSession, base_dir: str) -> DataFrame:
