@@ -131,45 +131,87 @@ def sarima_forecast(fits: DataFrame, steps: int = 12, period: int = SEASON) -> D
     return ok.mapInPandas(f, KEY_SCHEMA + ", step int, forecast_log double")
 
 
-BACKTEST_SCHEMA = KEY_SCHEMA + (", model string, horizon int, origin_date date, target_date date, "
-                                "y_true double, y_pred double")
+def _fitted(name: str, y: np.ndarray, steps: int, period: int) -> tuple[np.ndarray, np.ndarray] | None:
+    """Forecasts of ln(1 + sales) and the deviations of their errors, from two full seasons on; else None."""
+    if name == "holt_winters":
+        fit = K.holt_winters(y, period, 2 * period)
+        return None if fit["status"] != "ok" else \
+            (K.holt_winters_forecast(fit, steps, period), K.holt_winters_spread(fit, steps, period))
+    fit = K.sarima_css(y, period, 2 * period)
+    if fit["status"] == "constant":  # the last season repeats
+        fit = {"phi": 0.0, "theta": 0.0, "sigma2": 0.0, "w_last": 0.0, "eps_tail": [], "y_tail": y[-period - 1:].tolist()}
+    elif fit["status"] != "ok":
+        return None
+    return K.sarima_forecast(fit, steps, period), K.sarima_spread(fit["phi"], fit["theta"], fit["sigma2"], steps, period)
 
 
-def rolling_origin_backtest(series: DataFrame, cutoff: str, horizons=HORIZONS, value: str = "sales_weekly",
-                            period: int = SEASON) -> DataFrame:
-    """Expanding-window backtest per series: at origin i refit on training weeks plus the first
-    i test weeks and compare step h with test week i + h − 1. Each origin is fitted once
-    and emits every horizon. Models run on ln(1 + sales); scores use the original scale."""
-    cut = np.datetime64(cutoff)
-    steps = max(horizons)
+STATISTICAL_MODELS = ("holt_winters", "sarima")
+
 
+def _original_scale(logs: np.ndarray) -> np.ndarray:
+    return np.maximum(np.expm1(np.minimum(logs, 20.0)), 0.0)
+
+
+INTERVAL_SCHEMA = KEY_SCHEMA + ", model string, step int, date date, forecast double, lower double, upper double"
+
+
+def forecast_intervals(series: DataFrame, steps: int = 12, deviations: float = 1.96, period: int = SEASON,
+                       value: str = "sales_weekly") -> DataFrame:
+    """Forecasts 1…steps weeks past the end of each regular series, with intervals, from both models.
+
+    ``deviations`` of the forecast error on the log scale lie on each side; 1.96 cover 95 %. All
+    three values are null for series of less than two full seasons.
+    """
     def f(pdf):
         dates, y = _sorted(pdf, value)
-        dates = dates.astype("datetime64[D]")
-        ylog = np.log1p(np.maximum(y, 0))
-        test_idx = np.where(dates >= cut)[0]
-        rows = []
-        if len(test_idx) == 0:
-            return pd.DataFrame(rows, columns=BACKTEST_COLS)
-        start = test_idx[0]
-        for i in range(len(test_idx)):
-            hist = ylog[:start + i]
-            fits = {"holt_winters": K.holt_winters(hist, period), "sarima": K.sarima_css(hist, period)}
-            for name, fit in fits.items():
-                if fit["status"] != "ok":
-                    continue
-                fc = K.holt_winters_forecast(fit, steps, period) if name == "holt_winters" \
-                    else K.sarima_forecast(fit, steps, period)
-                for h in horizons:
-                    j = start + i + h - 1
-                    if j >= len(y):
-                        continue
-                    p = max(float(np.expm1(min(fc[h - 1], 20.0))), 0.0)
-                    rows.append([pdf["store_nbr"].iat[0], pdf["family"].iat[0], name, h,
-                                 dates[start + i - 1] if start + i >= 1 else dates[0], dates[j], float(y[j]), p])
-        return pd.DataFrame(rows, columns=BACKTEST_COLS)
-
-    return series.groupBy(*KEYS).applyInPandas(f, BACKTEST_SCHEMA)
+        week = np.datetime64(dates[-1], "D") + 7 * np.arange(1, steps + 1)
+        out = []
+        for name in STATISTICAL_MODELS:
+            rows = pd.DataFrame({**_keys(pdf), "model": name, "step": np.arange(1, steps + 1), "date": week.astype(object)})
+            found = _fitted(name, np.log1p(np.maximum(y, 0)), steps, period)
+            centre, spread = found if found else (np.full(steps, np.nan), 0.0)
+            for column, side in (("forecast", 0), ("lower", -1), ("upper", 1)):
+                rows[column] = [None if np.isnan(v) else v for v in _original_scale(centre + side * deviations * spread)]
+            out.append(rows)
+        return pd.concat(out)
+
+    return series.groupBy(*KEYS).applyInPandas(f, INTERVAL_SCHEMA)
 
 
 BACKTEST_COLS = ["store_nbr", "family", "model", "horizon", "origin_date", "target_date", "y_true", "y_pred"]
+BACKTEST_SCHEMA = KEY_SCHEMA + (", model string, horizon int, origin_date date, target_date date, "
+                                "y_true double, y_pred double")
+# Fits of one task.
+FITS = 32
+
+
+def rolling_origin_backtest(series: DataFrame, cutoff: str, horizons=HORIZONS, value: str = "sales_weekly",
+                            period: int = SEASON) -> DataFrame:
+    """Expanding-window backtest of ``series(store_nbr, family, date, filled, <value>)``.
+
+    At each origin, a test week's predecessor, both models are refitted on all weeks up to it and
+    forecast every horizon. Each (series, origin) is a unit of work of its own. Models run on
+    ln(1 + sales); scores use the original scale. Filled weeks serve as history but are no
+    actuals. Series with less than two full seasons before an origin have no row for it.
+    """
+    steps = max(horizons)
+    whole = series.groupBy(*KEYS).agg(F.array_sort(F.collect_list(F.struct("date", F.col(value).alias("v"), "filled"))).alias("weeks"))
+    first = F.size(F.filter("weeks", lambda w: w["date"] < F.lit(cutoff).cast("date")))
+    origins = whole.withColumn("known", F.explode(F.when(first < F.size("weeks"), F.sequence(first, F.size("weeks") - 1)))) \
+        .where(F.col("known") >= 2 * period) \
+        .select(*KEYS, "known", F.transform("weeks", lambda w: w["date"]).alias("dates"), F.transform("weeks", lambda w: w["v"]).alias("y"),
+                F.transform("weeks", lambda w: w["filled"]).alias("filled"))
+
+    def f(batches):
+        for pdf in batches:
+            rows = []
+            for store, family, known, dates, y, filled in pdf.itertuples(index=False):
+                logs = np.log1p(np.maximum(np.asarray(y, float), 0))[:known]
+                for name in STATISTICAL_MODELS:
+                    found = _fitted(name, logs, steps, period)
+                    predicted = _original_scale(found[0]) if found else []
+                    rows += [[store, family, name, h, dates[known - 1], dates[known + h - 1], float(y[known + h - 1]), predicted[h - 1]]
+                             for h in horizons if found and known + h <= len(y) and not filled[known + h - 1]]
+            yield pd.DataFrame(rows, columns=BACKTEST_COLS)
+
+    return origins.repartition(max(origins.count() // FITS, 1)).mapInPandas(f, BACKTEST_SCHEMA)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.config import CUTOFF, SEED
-from panelcast.operators import enrich, sequences
+from panelcast.config import CUTOFF
+from panelcast.functions.metrics import from_log_scale_prediction
+from panelcast.operators import enrich, sequences, windows
 from panelcast.plans.common import WEEKLY_PANEL_CTE, cutoff_lit, table, weekly_panel_of
 from panelcast.sources.staging import stage_dir
 
@@ -87,29 +91,38 @@ def sequence_dataset(spark: SparkSession, base_dir: str, seq_len: int = L, top:
     return train.unionByName(test)
 
 
-def score_sequences_with_model(spark: SparkSession, base_dir: str, model_path: str) -> DataFrame:
-    """Fit a linear sequence model on training windows, save it, reload it and score test windows.
+def horizon_windows(weekly: DataFrame, horizon: int = 1, seq_len: int = L) -> DataFrame:
+    """Windows as in ``sequence_windows``, labelled with the log sales ``horizon`` rows after their last week.
 
-    The model regresses the log label on the flattened window (a linear
-    autoregression on the last 8 weeks of log sales and promotions). Predictions
-    are returned on the original scale, floored at 0.
+    ``date`` becomes the labelled week and ``origin_date`` the window's last one.
     """
-    from pyspark.ml import Pipeline, PipelineModel
-    from pyspark.ml.functions import array_to_vector
-    from pyspark.ml.regression import LinearRegression
-
-    tr = sequence_train_validation_split(spark, base_dir).where(~F.col("validation"))
-    tr = tr.select(array_to_vector(F.flatten("x")).alias("features"), F.col("y").alias("label"))
-    model = Pipeline(stages=[LinearRegression(regParam=0.01, elasticNetParam=0.0, maxIter=100)]).fit(tr)
-    model.write().overwrite().save(model_path)
-    loaded = PipelineModel.load(model_path)
-    te = sequence_test_windows(spark, base_dir).withColumn("features", array_to_vector(F.flatten("x")))
-    scored = loaded.transform(te)
-    from panelcast.functions.metrics import from_log_scale_prediction
-    return scored.select("store_nbr", "family", "date", F.expm1("y").alias("y_true"),
+    order = windows.series_window()
+    ahead = _pairs(weekly).select("store_nbr", "family", "date", "f_sales", "f_promo", F.lead("label", horizon - 1).over(order).alias("label"),
+                                  F.lead("date", horizon - 1).over(order).alias("target"), F.lag("date", 1).over(order).alias("origin_date"))
+    found = sequences.sequence_windows(ahead, ["f_sales", "f_promo"], "label", seq_len)
+    return found.where(F.col("target").isNotNull()).select("store_nbr", "family", F.col("target").alias("date"), "origin_date", "x", "y")
+
+
+def train_sequence_model(train: DataFrame, path: str) -> None:
+    """Fit a linear autoregression on flattened windows ``train(x, y)`` and save it under ``path``."""
+    rows = train.select(array_to_vector(F.flatten("x")).alias("features"), F.col("y").alias("label"))
+    Pipeline(stages=[LinearRegression(regParam=0.01, elasticNetParam=0.0, maxIter=100)]).fit(rows).write().overwrite().save(path)
+
+
+def score_windows(rows: DataFrame, path: str) -> DataFrame:
+    """Score windows ``rows(x, y, ...)`` with the pipeline saved under ``path``, wherever it was trained.
+
+    It takes the flattened window as ``features`` and gives log sales as ``prediction``. Actuals and
+    predictions come back on the original scale, predictions floored at 0.
+    """
+    scored = PipelineModel.load(path).transform(rows.withColumn("features", array_to_vector(F.flatten("x"))))
+    return scored.select(*[c for c in rows.columns if c not in ("x", "y")], F.expm1("y").alias("y_true"),
                          from_log_scale_prediction("prediction").alias("y_pred"))
 
 
-def score_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Batch-score test windows with a trained, saved and reloaded sequence model."""
-    return score_sequences_with_model(spark, base_dir, f"{stage_dir(spark, 'score_sequences')}/model")
+def score_sequences(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Batch-score test windows with the sequence model saved under ``model_path``; without one, train it first."""
+    if model_path is None:
+        model_path = f"{stage_dir(spark, 'score_sequences')}/model"
+        train_sequence_model(sequence_train_validation_split(spark, base_dir).where(~F.col("validation")), model_path)
+    return score_windows(sequence_test_windows(spark, base_dir), model_path)

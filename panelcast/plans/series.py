@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from panelcast.config import CUTOFF
 from panelcast.operators import diagnostics, evaluate, profile, resample, series_models as S
 from panelcast.plans.common import cutoff_lit, weekly_panel_of
+from panelcast.sources.staging import parquet_stage, stage_dir
 
 
 def regular_series(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -113,3 +114,15 @@ def statistical_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Holt-Winters and seasonal ARIMA refitted at every holdout origin; metrics per model and horizon."""
     preds = S.rolling_origin_backtest(regular_series(spark, base_dir), CUTOFF)
     return evaluate.score(preds).select("model", "horizon", "n", "rmse", "mae", "mape", "smape", "mape_nz", "rmsle")
+
+
+def forecast_intervals(spark: SparkSession, base_dir: str, steps: int = 12) -> DataFrame:
+    """Forecasts 1…12 weeks past the training weeks with 95 percent intervals, beside what was sold then.
+
+    Only sales before the cutoff reach the models, also where gaps are filled.
+    """
+    weekly = parquet_stage(weekly_panel_of(spark, base_dir), stage_dir(spark, "weekly-panel"))
+    known = resample.regularize_weekly(weekly.where(F.col("date") < cutoff_lit()))
+    actual = weekly.select("store_nbr", "family", "date", F.col("sales_weekly").alias("actual"))
+    return S.forecast_intervals(known, steps).join(actual, ["store_nbr", "family", "date"], "left").select(
+        "store_nbr", "family", "model", "step", "date", "forecast", "lower", "upper", "actual")
