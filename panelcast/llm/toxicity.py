@@ -75,10 +75,9 @@ def _first_slice(span: int) -> int:
     return sum(s for s in SPANS if s < span)
 
 
-def _strongest(x: np.ndarray, starts: np.ndarray, net: Network) -> tuple[np.ndarray, np.ndarray]:
+def _strongest(x: np.ndarray, starts: np.ndarray, ends: np.ndarray, net: Network) -> tuple[np.ndarray, np.ndarray]:
     """Each document's strongest response to every filter, and its position in ``x``, a row for each word."""
     best, place = (np.zeros((len(starts), len(SPANS), FILTERS), t) for t in (np.float32, np.int64))
-    ends = [*starts[1:], len(x) - max(SPANS) + 1]
     for s, span in enumerate(SPANS):
         at = _first_slice(span)
         z = sum(x[j:len(x) - max(SPANS) + 1 + j] @ net.filters[at + j] for j in range(span))
@@ -88,7 +87,7 @@ def _strongest(x: np.ndarray, starts: np.ndarray, net: Network) -> tuple[np.ndar
     return best + net.bias, place
 
 
-def train(documents: list[list[bytes]], toxic: np.ndarray, batch: int = 32, rate: float = 0.06, seed: int = 7) -> Network:
+def train(documents: list[list[bytes]], toxic: np.ndarray, batch: int = 32, rate: float = 0.03, seed: int = 7) -> Network:
     """Fit the network to labelled documents by gradient steps of adaptive size (Adagrad).
 
     Toxic and clean documents weigh the same in total. Few documents are passed through more
@@ -116,7 +115,7 @@ def train(documents: list[list[bytes]], toxic: np.ndarray, batch: int = 32, rate
             starts = np.cumsum(lengths) - lengths
             parts = rows[stream]
             x = net.vectors[parts].sum(axis=1)
-            best, place = _strongest(x, starts, net)
+            best, place = _strongest(x, starts, starts + lengths - len(gap), net)
             live = np.maximum(best, 0)
             p = 1 / (1 + np.exp(-np.clip((live * net.out).sum(axis=(1, 2)) + net.start, -30, 30)))
             error = ((p - toxic[chosen]) * weight[chosen] / len(chosen)).astype(np.float32)
@@ -175,6 +174,8 @@ class Scorer:
         stream = np.zeros(int(lengths.sum()), np.int32)
         for start, doc in zip(starts.tolist(), words):
             stream[start:start + len(doc)] = np.fromiter(map(self.known.__getitem__, doc), np.int32, len(doc))
+        inside = np.ones(len(stream), bool)  # a filter that starts in a gap would see the next document
+        inside[(starts + lengths)[:, None] - np.arange(1, gap + 1)] = False
         best = np.full((len(words), len(SPANS), FILTERS), -np.inf, np.float32)
         told = np.zeros((len(words), len(LANGUAGES)), np.int64)
         for a in range(0, len(stream) - gap, POSITIONS):  # a slice may cut a long document in two
@@ -186,6 +187,7 @@ class Scorer:
                 for j in range(span):
                     k = (_first_slice(span) + j) * FILTERS
                     z += self.response[:, k:k + FILTERS][stream[a + j:b + j]]
+                z[~inside[a:b]] = -np.inf
                 best[first:last + 1, s] = np.maximum(best[first:last + 1, s], np.maximum.reduceat(z, cuts))
             speaks = self.language[stream[a:b]]
             for i in range(len(FUNCTION_WORDS)):
