@@ -113,7 +113,7 @@ class Trie:
         for at in range(0, len(a), PAIRS):
             part = slice(at, at + PAIRS)
             apart = _apart(self.counts[a[part]], self.counts[b[part]])
-            near = (np.maximum(apart, 0).sum(1) <= 1) & (np.minimum(apart, 0).sum(1) >= -1)
+            near = (np.abs(apart).sum(1) <= 2) & (np.abs(self.sizes[a[part]] - self.sizes[b[part]]) <= 1)
             keep[np.flatnonzero(near) + at] = True
         a, b = a[keep], b[keep]
         keep = np.zeros(len(a), bool)
