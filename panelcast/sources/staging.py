@@ -2,8 +2,8 @@
 
 Jobs that persist results write them under a work folder on shared storage. The
 folder comes from the session's ``spark.checkpoint.dir``. When a session sets none, it
-is the checkpoint directory already registered, else a folder under the warehouse
-directory. Lineage cuts and staged tables then land on the same storage.
+is the checkpoint directory already registered, else, in local mode only, a folder under
+the warehouse directory. Lineage cuts and staged tables then land on the same storage.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ def shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
+        if not context.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
         folder = f"{spark.conf.get('spark.sql.warehouse.dir', 'spark-warehouse').rstrip('/')}/panelcast-work"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
