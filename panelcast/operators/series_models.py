@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.config import HORIZONS, KEYS, SEASON
-from panelcast.operators import kernels as K
+from panelcast.operators import arma_likelihood as A, kernels as K
 
 KEY_SCHEMA = "store_nbr long, family string"
+# Fits of one task.
+FITS = 32
 
 
 def _keys(pdf):
@@ -106,15 +108,58 @@ SARIMA_SCHEMA = KEY_SCHEMA + (", n long, status string, phi double, theta double
                               "y_tail array<double>")
 
 
+def _whole_series(series: DataFrame, value: str, fits: int = 1) -> DataFrame:
+    """One row per series with its values ``y`` in the order of their dates, in tasks of FITS models, ``fits`` for each series."""
+    weeks = F.array_sort(F.collect_list(F.struct("date", F.col(value).cast("double").alias("v"))))
+    whole = series.groupBy(*KEYS).agg(weeks.alias("weeks")).select(*KEYS, F.transform("weeks", lambda w: w["v"]).alias("y"))
+    return whole.repartition(series.select(*KEYS).distinct().count() * fits // FITS + 1)
+
+
+def _chunks(batches):
+    for pdf in batches:
+        for at in range(0, len(pdf), FITS):
+            yield pdf.iloc[at:at + FITS]
+
+
 def sarima_fit(series: DataFrame, value: str = "y", period: int = SEASON) -> DataFrame:
-    def f(pdf):
-        _, y = _sorted(pdf, value)
-        r = K.sarima_css(y, period)
-        out = {**_keys(pdf), "n": len(y), "status": r["status"]}
-        for c in ("phi", "theta", "sigma2", "aic", "bic", "resid", "w_last", "eps_tail", "y_tail"):
-            out[c] = r.get(c)
-        return pd.DataFrame([out])
-    return series.groupBy(*KEYS).applyInPandas(f, SARIMA_SCHEMA)
+    """Seasonal ARIMA (1,1,0)(0,1,1) per series by exact maximum likelihood; the series of a task are fitted together."""
+    columns = [c.split()[0] for c in SARIMA_SCHEMA.split(", ")]
+
+    def f(batches):
+        for pdf in _chunks(batches):
+            fits = K.sarima(pdf["y"].tolist(), period)
+            yield pd.DataFrame([{"store_nbr": s, "family": name, "n": len(y), **fit} for (s, name, y), fit in
+                                zip(pdf.itertuples(index=False), fits)], columns=columns)
+
+    return _whole_series(series, value).mapInPandas(f, SARIMA_SCHEMA)
+
+
+ORDER_SCHEMA = KEY_SCHEMA + (", p int, q int, sp int, sq int, ar double, ma double, sar double, sma double, sigma2 double, "
+                             "loglik double, aic double, bic double, chosen boolean")
+
+
+def sarima_orders(series: DataFrame, value: str = "y", period: int = SEASON) -> DataFrame:
+    """All seasonal ARIMA models with orders 0 or 1 after one plain and one seasonal difference, and the one of least AIC.
+
+    Series of less than two full seasons are left out. One whose differences are all 0 has no
+    estimates, and the model without coefficients is chosen.
+    """
+    columns = [c.split()[0] for c in ORDER_SCHEMA.split(", ")]
+
+    def f(batches):
+        for pdf in _chunks(batches):
+            changes = [np.diff(np.asarray(y)[period:] - np.asarray(y)[:-period]) for y in pdf["y"]]
+            moving = [z for z in changes if np.abs(z).max() >= A.FLAT]
+            fits = iter(A.fit_orders(moving, period))
+            rows = []
+            for store, family, z in zip(pdf["store_nbr"], pdf["family"], changes):
+                found = next(fits) if np.abs(z).max() >= A.FLAT else [{"order": order} for order in A.ORDERS]
+                best = min(found, key=lambda fit: (fit.get("aic", 0.0), fit["order"]))
+                rows += [{"store_nbr": store, "family": family, **dict(zip(("p", "q", "sp", "sq"), fit["order"])), **fit, "chosen": fit is best}
+                         for fit in found]
+            yield pd.DataFrame(rows, columns=columns)
+
+    return _whole_series(series, value, len(A.ORDERS)).where(F.size("y") >= 2 * period).mapInPandas(f, ORDER_SCHEMA)
 
 
 def sarima_forecast(fits: DataFrame, steps: int = 12, period: int = SEASON) -> DataFrame:
@@ -131,18 +176,19 @@ def sarima_forecast(fits: DataFrame, steps: int = 12, period: int = SEASON) -> D
     return ok.mapInPandas(f, KEY_SCHEMA + ", step int, forecast_log double")
 
 
-def _fitted(name: str, y: np.ndarray, steps: int, period: int) -> tuple[np.ndarray, np.ndarray] | None:
-    """Forecasts of ln(1 + sales) and the deviations of their errors, from two full seasons on; else None."""
+def _fitted(name: str, series: list[np.ndarray], steps: int, period: int) -> list[tuple[np.ndarray, np.ndarray] | None]:
+    """For each series, forecasts of ln(1 + sales) and the deviations of their errors, from two full seasons on; else None."""
     if name == "holt_winters":
-        fit = K.holt_winters(y, period, 2 * period)
-        return None if fit["status"] != "ok" else \
-            (K.holt_winters_forecast(fit, steps, period), K.holt_winters_spread(fit, steps, period))
-    fit = K.sarima_css(y, period, 2 * period)
-    if fit["status"] == "constant":  # the last season repeats
-        fit = {"phi": 0.0, "theta": 0.0, "sigma2": 0.0, "w_last": 0.0, "eps_tail": [], "y_tail": y[-period - 1:].tolist()}
-    elif fit["status"] != "ok":
-        return None
-    return K.sarima_forecast(fit, steps, period), K.sarima_spread(fit["phi"], fit["theta"], fit["sigma2"], steps, period)
+        fits = [K.holt_winters(y, period, 2 * period) for y in series]
+        return [(K.holt_winters_forecast(fit, steps, period), K.holt_winters_spread(fit, steps, period)) if fit["status"] == "ok" else None
+                for fit in fits]
+    found = []
+    for y, fit in zip(series, K.sarima(series, period, 2 * period)):
+        if fit["status"] == "constant":  # the last season repeats
+            fit = {"status": "ok", "phi": 0.0, "theta": 0.0, "sigma2": 0.0, "w_last": 0.0, "eps_tail": [], "y_tail": y[-period - 1:].tolist()}
+        found.append(None if fit["status"] == "too_short" else
+                     (K.sarima_forecast(fit, steps, period), K.sarima_spread(fit["phi"], fit["theta"], fit["sigma2"], steps, period)))
+    return found
 
 
 STATISTICAL_MODELS = ("holt_winters", "sarima")
@@ -168,7 +214,7 @@ def forecast_intervals(series: DataFrame, steps: int = 12, deviations: float = 1
         out = []
         for name in STATISTICAL_MODELS:
             rows = pd.DataFrame({**_keys(pdf), "model": name, "step": np.arange(1, steps + 1), "date": week.astype(object)})
-            found = _fitted(name, np.log1p(np.maximum(y, 0)), steps, period)
+            (found,) = _fitted(name, [np.log1p(np.maximum(y, 0))], steps, period)
             centre, spread = found if found else (np.full(steps, np.nan), 0.0)
             for column, side in (("forecast", 0), ("lower", -1), ("upper", 1)):
                 rows[column] = [None if np.isnan(v) else v for v in _original_scale(centre + side * deviations * spread)]
@@ -181,8 +227,6 @@ def forecast_intervals(series: DataFrame, steps: int = 12, deviations: float = 1
 BACKTEST_COLS = ["store_nbr", "family", "model", "horizon", "origin_date", "target_date", "y_true", "y_pred"]
 BACKTEST_SCHEMA = KEY_SCHEMA + (", model string, horizon int, origin_date date, target_date date, "
                                 "y_true double, y_pred double")
-# Fits of one task.
-FITS = 32
 
 
 def rolling_origin_backtest(series: DataFrame, cutoff: str, horizons=HORIZONS, value: str = "sales_weekly",
@@ -203,12 +247,11 @@ def rolling_origin_backtest(series: DataFrame, cutoff: str, horizons=HORIZONS, v
                 F.transform("weeks", lambda w: w["filled"]).alias("filled"))
 
     def f(batches):
-        for pdf in batches:
+        for pdf in _chunks(batches):
             rows = []
-            for store, family, known, dates, y, filled in pdf.itertuples(index=False):
-                logs = np.log1p(np.maximum(np.asarray(y, float), 0))[:known]
-                for name in STATISTICAL_MODELS:
-                    found = _fitted(name, logs, steps, period)
+            logs = [np.log1p(np.maximum(np.asarray(y, float), 0))[:known] for y, known in zip(pdf["y"], pdf["known"])]
+            for name in STATISTICAL_MODELS:
+                for (store, family, known, dates, y, filled), found in zip(pdf.itertuples(index=False), _fitted(name, logs, steps, period)):
                     predicted = _original_scale(found[0]) if found else []
                     rows += [[store, family, name, h, dates[known - 1], dates[known + h - 1], float(y[known + h - 1]), predicted[h - 1]]
                              for h in horizons if found and known + h <= len(y) and not filled[known + h - 1]]

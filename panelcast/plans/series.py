@@ -89,6 +89,11 @@ def sarima_fit(spark: SparkSession, base_dir: str) -> DataFrame:
         "store_nbr", "family", "n", "status", "phi", "theta", "sigma2", "aic", "bic")
 
 
+def sarima_order_selection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders of each series' seasonal ARIMA model: sixteen candidates by exact likelihood, the least AIC chosen."""
+    return S.sarima_orders(_training(spark, base_dir))
+
+
 def sarima_forecast(spark: SparkSession, base_dir: str, steps: int = 12) -> DataFrame:
     """Forecasts 1…12 weeks past the cutoff from each fitted seasonal ARIMA model, original scale."""
     fc = S.sarima_forecast(S.sarima_fit(_training(spark, base_dir)), steps)

@@ -128,7 +128,7 @@ def test_sarima_recovers_coefficients():
     y = np.zeros(n + 53)
     for i in range(53, n + 53):
         y[i] = w[i - 53] + y[i - 1] + y[i - 52] - y[i - 53]
-    fit = kernels.sarima_css(y)
+    fit = kernels.sarima([y])[0]
     assert fit["phi"] == pytest.approx(0.5, abs=0.1)
     assert fit["theta"] == pytest.approx(-0.4, abs=0.1)
     assert len(kernels.sarima_forecast(fit, 12)) == 12
