@@ -10,7 +10,7 @@ otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.config import STORE_TYPES
@@ -49,6 +49,27 @@ def store_holidays(shops: DataFrame, holidays: DataFrame) -> DataFrame:
           for locale in ("National", "Regional", "Local")], F.count_distinct("description").alias("holidays"))
 
 
+def holiday_effect(sales: DataFrame, days_off: DataFrame) -> DataFrame:
+    """What each family sells on days off, against the same weekday a week before and after.
+
+    ``sales(store_nbr, family, date, sales)`` has one row per key; null sales are left out.
+    ``days_off`` comes from ``store_holidays``. The expected sales are the mean of the neighbouring
+    weeks' rows that are no days off themselves; days without any are left out. ``scope`` is the
+    widest locale of the day. ``lift`` is null where nothing was expected.
+    """
+    key = ["store_nbr", "family", "date"]
+    marked = sales.where("sales IS NOT NULL").select(*key, "sales").join(
+        days_off.select("store_nbr", "date", F.when(F.col("is_national") == 1, "National").when(F.col("is_regional") == 1, "Regional")
+                        .otherwise("Local").alias("scope")), ["store_nbr", "date"], "left")
+    day = F.datediff("date", F.lit("1970-01-01").cast("date"))
+    near = Window.partitionBy("store_nbr", "family", F.pmod(day, F.lit(7))).orderBy(day)
+    plain = F.when(F.col("scope").isNull(), F.col("sales"))
+    usual = F.avg(plain).over(near.rangeBetween(-7, 7))  # the day itself is a day off and does not count
+    rows = marked.withColumn("expected", usual).where("scope IS NOT NULL AND expected IS NOT NULL")
+    sums = rows.groupBy("family", "scope").agg(F.count(F.lit(1)).alias("days"), F.sum("sales").alias("sales"), F.sum("expected").alias("expected"))
+    return sums.withColumn("lift", F.try_divide("sales", "expected") - 1)
+
+
 def daily_national_flag(dates: DataFrame, holidays: DataFrame, time: str = "date") -> DataFrame:
     """1 on dates with an untransferred National row of any type, else 0."""
     nat = holidays.where((F.col("locale") == "National") & ~F.col("transferred")) \

@@ -9,13 +9,15 @@ not fail the job.
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.config import HORIZONS, KEYS, SEASON
-from panelcast.operators import arma_likelihood as A, kernels as K
+from panelcast.operators import arma_likelihood as A, kernels as K, smoothing_forms as H
 
 KEY_SCHEMA = "store_nbr long, family string"
 # Fits of one task.
@@ -103,16 +105,85 @@ def holt_winters_forecast(fits: DataFrame, steps: int = 12, period: int = SEASON
                                      + F.col("bias")).alias("forecast_log"))
 
 
+FORM_COLUMNS = ["trend", "seasonal", "damped", "box_cox"]
+FORMS = list(product(("add", "mul"), ("add", "mul"), (False, True), (False, True)))
+FORM_SCHEMA = KEY_SCHEMA + ", trend string, seasonal string, damped boolean, box_cox boolean"
+
+
+def _smoothed(sales: np.ndarray, trend: str, seasonal: str, damped: bool, box_cox: bool, period: int) -> tuple[dict, H.Form]:
+    form, power = H.Form(trend, seasonal, damped), H.box_cox_power(1 + sales) if box_cox else 0.0
+    return H.fit(H.box_cox(1 + sales, power), form, period) | {"power": power}, form
+
+
+def smoothing_forms(series: DataFrame, held: int = 12, period: int = SEASON, value: str = "sales_weekly") -> DataFrame:
+    """The sixteen forms of Holt-Winters smoothing of each regular series, ranked by their error on its last ``held`` weeks.
+
+    Forms add or multiply trend and season, damp the trend or not, and smooth a Box-Cox transform
+    of 1 + sales or its logarithm. Each fits the earlier weeks, of which two seasons are needed;
+    shorter series are left out. Forms that multiply can't be used where such a week sold nothing.
+    Filled weeks are not scored. A form without a score ranks last.
+    """
+    weeks = F.array_sort(F.collect_list(F.struct("date", F.greatest(F.col(value), F.lit(0.0)).alias("v"), "filled")))
+    whole = series.groupBy(*KEYS).agg(weeks.alias("weeks")).where(F.size("weeks") >= 2 * period + held)
+    forms = F.array(*[F.struct(*[F.lit(v).alias(c) for c, v in zip(FORM_COLUMNS, form)]) for form in FORMS])
+    tried = whole.select(*KEYS, F.transform("weeks", lambda w: w["v"]).alias("y"), F.transform("weeks", lambda w: w["filled"]).alias("filled"),
+                         F.explode(forms).alias("form")).select(*KEYS, "form.*", "y", "filled")
+
+    def f(batches):
+        for pdf in batches:
+            rows = []
+            for store, family, *form, y, filled in pdf.itertuples(index=False):
+                known, actual, scored = np.asarray(y[:-held], float), np.asarray(y[-held:], float), ~np.asarray(filled[-held:], bool)
+                usable, rmsle = "mul" not in form[:2] or bool((known > 0).all()), None
+                if usable and scored.any():
+                    fit, kind = _smoothed(known, *form, period)
+                    logs = np.log(np.maximum(H.box_cox_inverse(H.forecast(fit, kind, held), fit["power"]), 1.0))
+                    rmsle = float(np.sqrt(np.mean((logs - np.log1p(actual))[scored] ** 2)))
+                rows.append([store, family, *form, usable, rmsle])
+            yield pd.DataFrame(rows, columns=[*KEYS, *FORM_COLUMNS, "usable", "rmsle"])
+
+    scores = _spread(tried, series, len(FORMS)).mapInPandas(f, FORM_SCHEMA + ", usable boolean, rmsle double")
+    place = F.row_number().over(Window.partitionBy(*KEYS).orderBy(F.col("rmsle").asc_nulls_last(), *FORM_COLUMNS))
+    return scores.withColumn("rank", place).withColumn("chosen", F.col("rank") == 1)
+
+
+def fit_smoothing(series: DataFrame, forms: DataFrame, period: int = SEASON, value: str = "sales_weekly") -> DataFrame:
+    """Fit each series with its form in ``forms(store_nbr, family, trend, seasonal, damped, box_cox)`` on all its weeks.
+
+    One row per series: the smoothing weights, the state after the last week, from which it can be
+    forecast, and the power of the transform (0 for the logarithm). A week without sales near the
+    end does not keep a form that multiplies from being fitted.
+    """
+    states = ["alpha", "beta", "gamma", "phi", "level", "slope", "season", "power", "sse", "n"]
+    schema = FORM_SCHEMA + ", " + ", ".join(f"{c} {({'season': 'array<double>', 'n': 'long'}).get(c, 'double')}" for c in states)
+
+    def f(batches):
+        for pdf in batches:
+            rows = []
+            for store, family, y, *form in pdf.itertuples(index=False):
+                fit, _ = _smoothed(np.maximum(np.asarray(y, float), 0), *form, period)
+                fit["slope"] = fit.pop("trend")
+                rows.append([store, family, *form, *(fit[c] for c in states)])
+            yield pd.DataFrame(rows, columns=[*KEYS, *FORM_COLUMNS, *states])
+
+    chosen = _whole_series(series, value).join(forms.select(*KEYS, *FORM_COLUMNS), list(KEYS))
+    return _spread(chosen, series).mapInPandas(f, schema)
+
+
 SARIMA_SCHEMA = KEY_SCHEMA + (", n long, status string, phi double, theta double, sigma2 double, aic double, "
                               "bic double, resid array<double>, w_last double, eps_tail array<double>, "
                               "y_tail array<double>")
 
 
-def _whole_series(series: DataFrame, value: str, fits: int = 1) -> DataFrame:
-    """One row per series with its values ``y`` in the order of their dates, in tasks of FITS models, ``fits`` for each series."""
+def _spread(rows: DataFrame, series: DataFrame, fits: int = 1) -> DataFrame:
+    """``rows`` in tasks of FITS models, ``fits`` for each series; fits take far longer than their small rows suggest."""
+    return rows.repartition(series.select(*KEYS).distinct().count() * fits // FITS + 1)
+
+
+def _whole_series(series: DataFrame, value: str) -> DataFrame:
+    """One row per series with its values ``y`` in the order of their dates."""
     weeks = F.array_sort(F.collect_list(F.struct("date", F.col(value).cast("double").alias("v"))))
-    whole = series.groupBy(*KEYS).agg(weeks.alias("weeks")).select(*KEYS, F.transform("weeks", lambda w: w["v"]).alias("y"))
-    return whole.repartition(series.select(*KEYS).distinct().count() * fits // FITS + 1)
+    return series.groupBy(*KEYS).agg(weeks.alias("weeks")).select(*KEYS, F.transform("weeks", lambda w: w["v"]).alias("y"))
 
 
 def _chunks(batches):
@@ -131,7 +202,7 @@ def sarima_fit(series: DataFrame, value: str = "y", period: int = SEASON) -> Dat
             yield pd.DataFrame([{"store_nbr": s, "family": name, "n": len(y), **fit} for (s, name, y), fit in
                                 zip(pdf.itertuples(index=False), fits)], columns=columns)
 
-    return _whole_series(series, value).mapInPandas(f, SARIMA_SCHEMA)
+    return _spread(_whole_series(series, value), series).mapInPandas(f, SARIMA_SCHEMA)
 
 
 ORDER_SCHEMA = KEY_SCHEMA + (", p int, q int, sp int, sq int, ar double, ma double, sar double, sma double, sigma2 double, "
@@ -159,7 +230,8 @@ def sarima_orders(series: DataFrame, value: str = "y", period: int = SEASON) ->
                          for fit in found]
             yield pd.DataFrame(rows, columns=columns)
 
-    return _whole_series(series, value, len(A.ORDERS)).where(F.size("y") >= 2 * period).mapInPandas(f, ORDER_SCHEMA)
+    whole = _whole_series(series, value).where(F.size("y") >= 2 * period)
+    return _spread(whole, series, len(A.ORDERS)).mapInPandas(f, ORDER_SCHEMA)
 
 
 def sarima_forecast(fits: DataFrame, steps: int = 12, period: int = SEASON) -> DataFrame:

@@ -57,6 +57,24 @@ FROM shops s JOIN e ON e.locale = 'National'
 GROUP BY s.store_nbr, e.date"""
 
 
+def holiday_sales_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much more or less each family sells on national, regional and local days off than on usual days."""
+    return enrich.holiday_effect(cleaned_sales(spark, base_dir), store_holiday_calendar(spark, base_dir))
+
+
+HOLIDAY_SALES_EFFECT_SQL = "WITH " + CLEAN_SALES_CTE + ",\noff AS (" + STORE_HOLIDAY_CALENDAR_SQL + """),
+usual AS (SELECT s.* FROM clean_sales s ANTI JOIN off USING (store_nbr, date) WHERE s.sales IS NOT NULL),
+counted AS (
+  SELECT s.store_nbr, s.family, s.date, any_value(s.sales) AS sales, avg(u.sales) AS expected,
+         CASE WHEN any_value(o.is_national) = 1 THEN 'National' WHEN any_value(o.is_regional) = 1 THEN 'Regional' ELSE 'Local' END AS scope
+  FROM clean_sales s JOIN off o USING (store_nbr, date)
+  JOIN usual u ON u.store_nbr = s.store_nbr AND u.family = s.family AND u.date IN (s.date - 7, s.date + 7)
+  WHERE s.sales IS NOT NULL GROUP BY 1, 2, 3)
+SELECT family, scope, count(*) AS days, sum(sales) AS sales, sum(expected) AS expected,
+       CASE WHEN sum(expected) <> 0 THEN sum(sales) / sum(expected) - 1 END AS lift
+FROM counted GROUP BY 1, 2"""
+
+
 def daily_national_holiday_flag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each sales date flagged when it carries an untransferred National calendar row."""
     dates = table(spark, base_dir, "daily_sales").select("date").distinct()

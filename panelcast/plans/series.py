@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from panelcast.config import CUTOFF
 from panelcast.operators import diagnostics, evaluate, profile, resample, series_models as S
 from panelcast.plans.common import cutoff_lit, weekly_panel_of
-from panelcast.sources.staging import parquet_stage, stage_dir
+from panelcast.sources.staging import parquet_stage, stage_dir, write_stage
 
 
 def regular_series(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,6 +83,19 @@ def holt_winters_forecast(spark: SparkSession, base_dir: str, steps: int = 12) -
                                                                F.lit(0.0)).alias("forecast"))
 
 
+def select_smoothing_forms(series: DataFrame, out_dir: str) -> DataFrame:
+    """Rank the smoothing forms of each series; the best is refitted on all weeks and saved under ``out_dir``/fits."""
+    ranked = parquet_stage(S.smoothing_forms(series), f"{out_dir}/ranking")
+    write_stage(S.fit_smoothing(series, ranked.where("chosen")), f"{out_dir}/fits")
+    return ranked
+
+
+def smoothing_form_selection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The form of Holt-Winters smoothing that best forecasts the last 12 training weeks of each series."""
+    out_dir = stage_dir(spark, "smoothing_form_selection")
+    return select_smoothing_forms(parquet_stage(_training(spark, base_dir), f"{out_dir}/series"), out_dir)
+
+
 def sarima_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seasonal ARIMA (1,1,0)(0,1,1)[52] per series on ln(1 + training sales): coefficients, AIC, BIC."""
     return S.sarima_fit(_training(spark, base_dir)).select(
