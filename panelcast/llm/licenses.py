@@ -37,6 +37,28 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
             "Released under the GPL license, version 2 or later.",
             "SPDX-License-Identifier: GPL-3.0-or-later", "SPDX-License-Identifier: GPL-2.0-only", "GPL-3.0", "GPL-2.0",
             "GPLv3", "GPLv2", "GNU GPL", "GPL-licensed"),
+    "lgpl": ("This library is licensed under the GNU Lesser General Public License, version 2.1 or later.",
+             "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License.",
+             "Released under the LGPL license, version 3.",
+             "SPDX-License-Identifier: LGPL-2.1-or-later", "SPDX-License-Identifier: LGPL-3.0-only", "LGPL-3.0", "LGPL-2.1",
+             "LGPLv3", "LGPLv2.1", "GNU LGPL", "LGPL-licensed", "GNU Lesser General Public License"),
+    "agpl": ("This program is licensed under the GNU Affero General Public License, version 3.",
+             "You can redistribute it and/or modify it under the terms of the GNU Affero General Public License.",
+             "Released under the AGPL license, version 3.",
+             "SPDX-License-Identifier: AGPL-3.0-or-later", "SPDX-License-Identifier: AGPL-3.0-only", "AGPL-3.0", "AGPLv3",
+             "GNU AGPL", "AGPL-licensed", "GNU Affero General Public License"),
+    "mpl": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+            "Licensed under the Mozilla Public License, version 2.0.",
+            "Released under the MPL license, version 2.0.",
+            "SPDX-License-Identifier: MPL-2.0", "MPL-2.0", "MPL 2.0", "MPL-licensed", "Mozilla Public License"),
+    "epl": ("This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+            "Licensed under the Eclipse Public License, version 1.0.",
+            "Released under the EPL license, version 2.0.",
+            "SPDX-License-Identifier: EPL-2.0", "EPL-2.0", "EPL-1.0", "EPL-licensed", "Eclipse Public License"),
+    "isc": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+            "Licensed under the ISC License.",
+            "This package is released under the terms of the ISC license.",
+            "SPDX-License-Identifier: ISC", "License: ISC", "ISC-licensed", "ISC License"),
     "bsd": ("Redistribution and use in source and binary forms, with or without modification, are permitted",
             "Licensed under the 3-clause BSD License.",
             "Use of this source code is governed by a BSD-style license.",
@@ -57,9 +79,9 @@ OTHERS = ("She got her driving license last week.", "The store was granted a liq
           "The Apache helicopter landed.", "She studied at MIT for a year.", "Er kam mit dem Zug.")
 # Words of a notice of whatever licence.
 NOTICE_WORDS = ("license", "licensed", "licence", "copyright", "rights", "permission", "redistribution", "redistribute", "gpl",
-                "bsd", "apache", "permitted", "reproduced", "warranty", "spdx")
+                "lgpl", "agpl", "bsd", "apache", "permitted", "reproduced", "warranty", "spdx")
 # Single words that name a family on their own.
-NAMES = ("gpl", "gplv2", "gplv3", "cc0")
+NAMES = ("gpl", "gplv2", "gplv3", "lgpl", "lgplv3", "agpl", "agplv3", "cc0")
 TOKEN = r"[0-9]+(?:\.[0-9]+)+|[a-z0-9]+"
 LENGTHS = (1, 2, 3)
 SHARED = 0.5  # of a template's n-grams, at least, in a confirmed paragraph
