@@ -71,7 +71,7 @@ SELECT store_nbr, family, date, x, y FROM s WHERE rn > {L} AND date >= DATE '{C}
 def sequence_dataset(spark: SparkSession, base_dir: str, seq_len: int = L, top: int = 10, val: int = 4) -> DataFrame:
     """Windows of the model feature table for the top families, tagged train, validation or test.
 
-    Features are the global models' weekly features (missing values 0); training
+    Features are the global models' weekly features, fitted on all families (missing values 0); training
     windows use training weeks only, the last four per series go to validation, and
     each test week borrows the last training weeks as context.
     """
@@ -79,9 +79,9 @@ def sequence_dataset(spark: SparkSession, base_dir: str, seq_len: int = L, top:
 
     wp = weekly_panel_of(spark, base_dir)
     train_wp = wp.select("family", F.when(F.col("date") < cutoff_lit(), F.col("sales_weekly")).alias("sales_weekly"))
-    wp = enrich.filter_top_groups(wp, train_wp, "family", "sales_weekly", top)
     feats = build_model_features(wp, table(spark, base_dir, "holiday_calendar"), table(spark, base_dir, "shops"),
                                  one_hot=False).withColumn("label", F.log1p("sales_weekly"))
+    feats = enrich.filter_top_groups(feats, train_wp, "family", "sales_weekly", top)
     cols = list(MODEL_FEATURES)
     train = sequences.sequence_windows(feats.where(F.col("split") == "train"), cols, "label", seq_len)
     train = sequences.mark_last_samples(train, val)

@@ -13,8 +13,10 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
-from panelcast.plans import evaluation, features, panel, profiling, series
+from panelcast.plans import evaluation, features, panel, profiling, sequences, series
 from tests.conftest import data_root
 
 TABLE_SETS = ["odd", "sf0.001"]
@@ -111,3 +113,16 @@ def test_feature_invariant_report_names_every_check(spark, table_set):
     kept = got.set_index("check").loc[["promo_lag_negative", "rolling_std_null", "rolling_mean_negative",
                                        "calendar_range", "calendar_unit", "holiday_binary", "holiday_order"]]
     assert kept["passed"].all(), kept
+
+
+def test_sequence_windows_hold_the_weekly_feature_table(spark, small_dir):
+    """The last step of a window is the feature row of the week before its label, missing values as 0."""
+    key = ["store_nbr", "family", "date"]
+    table = features.model_feature_tables(spark, small_dir).select(*key, F.array(*[
+        F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in features.MODEL_FEATURES]).alias("row"))
+    before = F.lag("row").over(Window.partitionBy(*key[:2]).orderBy("date"))
+    windows = sequences.sequence_dataset(spark, small_dir).where("set = 'test'")
+    joined = windows.join(table.withColumn("before", before), key)
+    apart = F.aggregate(F.zip_with(F.element_at("x", -1), "before", lambda a, b: F.abs(a - b)), F.lit(0.0), lambda s, v: s + v)
+    assert joined.count() == windows.count() > 0
+    assert joined.where(~(apart < 1e-6)).count() == 0
