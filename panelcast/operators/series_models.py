@@ -199,8 +199,8 @@ def sarima_fit(series: DataFrame, value: str = "y", period: int = SEASON) -> Dat
     def f(batches):
         for pdf in _chunks(batches):
             fits = K.sarima(pdf["y"].tolist(), period)
-            yield pd.DataFrame([{"store_nbr": s, "family": name, "n": len(y), **fit} for (s, name, y), fit in
-                                zip(pdf.itertuples(index=False), fits)], columns=columns)
+            rows = [{"store_nbr": s, "family": name, "n": len(y), **fit} for (s, name, y), fit in zip(pdf.itertuples(index=False), fits)]
+            yield pd.DataFrame([[row.get(c) for c in columns] for row in rows], columns=columns)
 
     return _spread(_whole_series(series, value), series).mapInPandas(f, SARIMA_SCHEMA)
 

@@ -103,6 +103,15 @@ def horizon_windows(weekly: DataFrame, horizon: int = 1, seq_len: int = L) -> Da
     return found.where(F.col("target").isNotNull()).select("store_nbr", "family", F.col("target").alias("date"), "origin_date", "x", "y")
 
 
+def next_windows(weekly: DataFrame, seq_len: int = L) -> DataFrame:
+    """The window of the last weeks of each series that sold in the panel's last week; its label lies ahead and is null."""
+    last = weekly.select(F.max("date")).scalar()
+    rows = _pairs(weekly)
+    ahead = rows.where(F.col("date") == last).select("store_nbr", "family", F.date_add("date", 7).alias("date"))
+    both = rows.unionByName(ahead, allowMissingColumns=True)
+    return sequences.sequence_windows(both, ["f_sales", "f_promo"], "label", seq_len).where(F.col("date") > last).select(*OUT)
+
+
 def train_sequence_model(train: DataFrame, path: str) -> None:
     """Fit a linear autoregression on flattened windows ``train(x, y)`` and save it under ``path``."""
     rows = train.select(array_to_vector(F.flatten("x")).alias("features"), F.col("y").alias("label"))

@@ -144,3 +144,11 @@ def test_models_are_compared_on_shared_weeks(spark):
                                 weekly(spark, [10, 10, 10])).collect()
     assert {(r.level, r.model): (r["rank"], r.n) for r in got} == {(level, m): (i, 2) for level in ("series", "total") for i, m in ((1, "a"), (2, "b"))}
     assert all(r.reconciled for r in got if r.level == "total")
+
+
+def test_series_without_a_model_have_a_status(spark):
+    rng = np.random.default_rng(5)
+    values = {"long": rng.random(130), "flat": np.ones(130), "short": rng.random(30)}
+    rows = [(1, name, MONDAY + dt.timedelta(weeks=i), float(v)) for name, y in values.items() for i, v in enumerate(y)]
+    fits = series_models.sarima_fit(spark.createDataFrame(rows, "store_nbr long, family string, date date, y double")).collect()
+    assert {r.family: (r.status, r.resid is None) for r in fits} == {"long": ("ok", False), "flat": ("constant", True), "short": ("too_short", True)}
