@@ -33,3 +33,24 @@ def test_table_and_family_quantiles_avoid_single_task_percentile(spark):
                features.family_median_encoding(spark, base)]:
         plan = df._jdf.queryExecution().optimizedPlan().toString()
         assert "percentile(" not in plan and "median(" not in plan
+
+
+def test_jobs_that_reread_the_weekly_panel_clean_sales_once(spark):
+    from panelcast.plans import features, sequences
+    base = os.path.join(data_root(), "sf0.001")
+    for job in (features.family_median_encoding, features.library_feature_matrix, features.model_feature_tables,
+                sequences.sequence_dataset, sequences.score_sequences):
+        assert "daily_sales" not in job(spark, base)._jdf.queryExecution().toString()
+
+
+def test_split_keys_are_compared_in_one_grouping(spark, tmp_path):
+    from panelcast.plans import profiling
+    spark.sql("""SELECT * FROM VALUES (1L, 'both', DATE'2017-01-02'), (1L, 'both', DATE'2017-06-05'), (1L, 'old', DATE'2017-01-02'),
+                 (1L, 'old', DATE'2017-01-03'), (2L, 'both', DATE'2017-01-02') AS t(store_nbr, family, date)""") \
+        .write.parquet(str(tmp_path / "daily_sales.parquet"))
+    spark.sql("SELECT 3L AS store_nbr, 'both' AS family").write.parquet(str(tmp_path / "forecast_requests.parquet"))
+    found = profiling.split_key_differences(spark, str(tmp_path))
+    assert "Join" not in _plan(found)
+    assert {tuple(r) for r in found.select("level", "store_nbr", "family", "side").collect()} == {
+        ("family", None, "old", "train_only"), ("series", 1, "old", "train_only"), ("series", 2, "both", "train_only"),
+        ("series", 3, "both", "test_only")}
