@@ -43,6 +43,33 @@ def test_trees_learn_keep_their_limits_and_survive_saving():
     assert tree_fits.fit_forest(x[:1], y[:1], trees=2).predict(x[:3]) == pytest.approx([y[0]] * 3)
 
 
+def test_each_split_is_the_best_of_all_cuts():
+    rng = np.random.default_rng(6)
+    x, y = rng.integers(0, 9, (400, 3)).astype(float), rng.normal(size=400)
+    weight = rng.integers(0, 3, 400)
+    tree, _ = tree_fits._Table(x, 400).grow(y, weight, 4, 5, 1.0, rng, False)
+    inside = {0: weight > 0}
+    for node in range(len(tree.left)):
+        rows, left = inside[node], tree.left[node]
+        loss = lambda part: weight[part] @ (y[part] - np.average(y[part], weights=weight[part])) ** 2
+        assert (tree.cover[node], tree.value[node]) == pytest.approx((weight[rows].sum(), np.average(y[rows], weights=weight[rows])))
+        if left == node:
+            continue
+        sides = [(rows & (x[:, f] <= c), rows & (x[:, f] > c)) for f in range(3) for c in range(9)]
+        gains = [loss(rows) - loss(a) - loss(b) for a, b in sides if min(weight[a].sum(), weight[b].sum()) >= 5]
+        assert tree.gain[node] == pytest.approx(max(gains))
+        above = x[:, tree.feature[node]] > tree.threshold[node]
+        inside |= {left: rows & ~above, left + 1: rows & above}
+
+
+def test_parts_of_a_forest_add_up_to_it():
+    rng = np.random.default_rng(7)
+    x, y = rng.normal(size=(200, 4)), rng.normal(size=200)
+    parts = [tree_fits.fit_forest(x, y, trees=7, part=i, parts=3) for i in range(3)]
+    assert sorted(len(p.roots) for p in parts) == [2, 2, 3]
+    assert sum(p.predict(x) for p in parts) == pytest.approx(tree_fits.fit_forest(x, y, trees=7).predict(x))
+
+
 def test_all_kinds_of_models_predict_the_same_after_reloading(spark, tmp_path):
     rng = np.random.default_rng(2)
     rows = [(m, 1, i // 40, f"f{i % 40}", MONDAY + dt.timedelta(weeks=i), rng.random(3).tolist()) for m in ("gbt", "random_forest") for i in range(120)]
