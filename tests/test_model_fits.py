@@ -67,7 +67,13 @@ def test_parts_of_a_forest_add_up_to_it():
     x, y = rng.normal(size=(200, 4)), rng.normal(size=200)
     parts = [tree_fits.fit_forest(x, y, trees=7, part=i, parts=3) for i in range(3)]
     assert sorted(len(p.roots) for p in parts) == [2, 2, 3]
-    assert sum(p.predict(x) for p in parts) == pytest.approx(tree_fits.fit_forest(x, y, trees=7).predict(x))
+    whole = tree_fits.fit_forest(x, y, trees=7)
+    assert sum(p.predict(x) for p in parts) == pytest.approx(whole.predict(x))
+    boosted = tree_fits.fit_boosted(x, y, rounds=7, patience=7)
+    for forest in (whole, boosted, boosted._replace(roots=boosted.roots[:0], left=boosted.left[:0])):
+        pieces = [tree_fits.from_bytes(tree_fits.to_bytes(p)) for p in forest.pieces(3)]
+        assert max(len(p.roots) for p in pieces) <= 3
+        assert sum(p.predict(x) for p in pieces) == pytest.approx(forest.predict(x))
 
 
 def test_all_kinds_of_models_predict_the_same_after_reloading(spark, tmp_path):
