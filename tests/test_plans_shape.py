@@ -36,10 +36,10 @@ def test_table_and_family_quantiles_avoid_single_task_percentile(spark):
 
 
 def test_jobs_that_reread_the_weekly_panel_clean_sales_once(spark):
-    from panelcast.plans import features, sequences
+    from panelcast.plans import features, sequences, series
     base = os.path.join(data_root(), "sf0.001")
     for job in (features.family_median_encoding, features.library_feature_matrix, features.model_feature_tables,
-                sequences.sequence_dataset, sequences.score_sequences):
+                sequences.sequence_dataset, sequences.score_sequences, series.regular_series, series.stl_seasonality_study):
         assert "daily_sales" not in job(spark, base)._jdf.queryExecution().toString()
 
 
