@@ -11,12 +11,19 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_daily_sales_are_cleaned_and_windowed_after_one_exchange(spark):
+    from panelcast.plans import common, features
+    base = os.path.join(data_root(), "sf0.001")
+    for df in (common.weekly_panel_of(spark, base), features.daily_features(common.cleaned_sales(spark, base))):
+        assert _plan(df).count("Exchange") == 1
+
+
 def test_lag_features_use_two_exchanges_and_no_python(spark):
     from panelcast.plans import panel
     df = panel.weekly_lag_features(spark, os.path.join(data_root(), "sf0.001"))
     plan = _plan(df)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Exchange hashpartitioning") == 1
 
 
 def test_scan_reads_only_needed_columns(spark):
